@@ -122,13 +122,18 @@ def cohort_filter(min_len: int = 2, max_len: int = 4, min_gap_months: int = 3,
             & all_true(gap_flags(history, min_gap_months)))
 
 
+# Names of the parallel arrays taken from a history, per event field.
+HISTORY_ARRAYS: tuple[tuple[str, str], ...] = (
+    ("seq", "seqs"), ("category", "categories"), ("measure", "measures"),
+    ("month", "months"), ("year", "years"), ("segment", "segments"))
+
+
 def history_fields(history: str = "history",
-                   fields: Sequence[str] = ("seq", "category", "measure", "month", "year", "segment")
-                   ) -> list[Column]:
-    """Parallel arrays ``<field>s`` from a history of structs."""
+                   fields: Sequence[tuple[str, str]] = HISTORY_ARRAYS) -> list[Column]:
+    """Parallel arrays (one per event field) from a history of structs."""
     def pick(f: str):
         return lambda e: e[f]
-    return [F.transform(history, pick(f)).alias(f"{f}s") for f in fields]
+    return [F.transform(history, pick(f)).alias(name) for f, name in fields]
 
 
 def cohort_rows(hist: DataFrame, key: str = KEY, history: str = "history") -> DataFrame:

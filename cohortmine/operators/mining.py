@@ -24,6 +24,7 @@ two equi-joins of candidate rows with the itemset table on array keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +36,12 @@ DEFAULT_MIN_SUPPORT = 0.000015
 DEFAULT_MIN_CONFIDENCE = 0.001
 
 
-def clean_baskets(baskets: DataFrame, items: str = "items") -> DataFrame:
+def clean_baskets(baskets: DataFrame, items: str = "items",
+                  by: Sequence[str] = ()) -> DataFrame:
     """Distinct items of each non-NULL basket, sorted ascending."""
     return (baskets.filter(F.col(items).isNotNull())
-            .select(F.sort_array(F.array_distinct(F.array_compact(F.col(items)))).alias("basket")))
+            .select(*by, F.sort_array(F.array_distinct(F.array_compact(F.col(items))))
+                    .alias("basket")))
 
 
 def min_count(min_support: float, n: Column) -> Column:
@@ -56,36 +59,58 @@ def all_subsets(basket: Column | str = "basket") -> Column:
             b, lambda x, i: F.call_function("shiftright", m, i).bitwiseAND(F.lit(1)) == 1))
 
 
-def itemset_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
-    """``freq`` of every itemset occurring in some basket; ``[]`` counts all baskets."""
-    subsets = clean_baskets(baskets, items).select(F.explode(all_subsets("basket")).alias("items"))
-    return subsets.groupBy("items").agg(F.count(F.lit(1)).alias("freq"))
+def itemset_counts(baskets: DataFrame, items: str = "items",
+                   by: Sequence[str] = ()) -> DataFrame:
+    """``freq`` of every itemset occurring in some basket, per ``by`` group.
+
+    The empty itemset ``[]`` is counted in every basket, so its ``freq`` is
+    the group's number of baskets.
+    """
+    subsets = clean_baskets(baskets, items, by).select(
+        *by, F.explode(all_subsets("basket")).alias("items"))
+    return subsets.groupBy(*by, "items").agg(F.count(F.lit(1)).alias("freq"))
 
 
 @dataclass
 class Patterns:
-    """Mining results that share one materialised count table."""
+    """Frequent itemsets with their basket counts, ready for rule generation.
 
-    itemsets: DataFrame   # items, freq -- frequent, non-empty
-    n: Column             # number of baskets, as a scalar subquery
+    ``itemsets`` holds ``*by, items, freq`` (frequent, non-empty).  Without
+    grouping ``n`` is the basket count as a scalar subquery; with grouping
+    ``sizes`` holds ``*by, n``.
+    """
+
+    itemsets: DataFrame
+    n: Column | None = None
+    sizes: DataFrame | None = None
+    by: tuple[str, ...] = ()
 
     def rules(self, min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
-        return rules_from_itemsets(self.itemsets, self.n, min_confidence)
+        return rules_from_itemsets(self.itemsets, self.n, min_confidence, self.by, self.sizes)
 
 
 def mine_patterns(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
-                  items: str = "items", method: str = "enumerate") -> Patterns:
-    """Frequent itemsets of ``baskets`` and the basket count ``N``."""
+                  items: str = "items", method: str = "enumerate",
+                  by: Sequence[str] = ()) -> Patterns:
+    """Frequent itemsets of ``baskets`` (per ``by`` group) and basket counts."""
+    by = tuple(by)
     if method == "fpgrowth":
+        if by:
+            raise ValueError("grouped mining needs method='enumerate'")
         n = baskets.filter(F.col(items).isNotNull()).select(F.count(F.lit(1))).scalar()
         return Patterns(_fpgrowth_itemsets(baskets, min_support, items), n)
     if method != "enumerate":
         raise ValueError(f"unknown method {method!r}")
-    counts = cut_lineage(itemset_counts(baskets, items))
-    n = (counts.filter(F.size("items") == 0)
-         .select(F.coalesce(F.max("freq"), F.lit(0)).alias("n")).scalar())
-    frequent = counts.filter((F.size("items") > 0) & (F.col("freq") >= min_count(min_support, n)))
-    return Patterns(frequent, n)
+    counts = cut_lineage(itemset_counts(baskets, items, by))
+    non_empty = counts.filter(F.size("items") > 0)
+    if not by:
+        n = (counts.filter(F.size("items") == 0)
+             .select(F.coalesce(F.max("freq"), F.lit(0)).alias("n")).scalar())
+        return Patterns(non_empty.filter(F.col("freq") >= min_count(min_support, n)), n)
+    sizes = counts.filter(F.size("items") == 0).select(*by, F.col("freq").alias("n"))
+    frequent = (non_empty.join(sizes, list(by))
+                .filter(F.col("freq") >= min_count(min_support, F.col("n"))).drop("n"))
+    return Patterns(frequent, None, sizes, by)
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
@@ -104,39 +129,49 @@ def _fpgrowth_itemsets(baskets: DataFrame, min_support: float, items: str) -> Da
                                      F.col("freq").cast("bigint").alias("freq"))
 
 
-def rules_from_itemsets(itemsets: DataFrame, n: Column,
-                        min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+def rules_from_itemsets(itemsets: DataFrame, n: Column | None,
+                        min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+                        by: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
     """Single-consequent rules from a table of frequent itemsets.
 
-    Columns: antecedent, consequent, confidence, support, lift, frequency.
-    Every subset of a frequent itemset is frequent, so both joins match.
+    Columns: ``*by``, antecedent, consequent, confidence, support, lift,
+    frequency.  Every subset of a frequent itemset is frequent, so both joins
+    match.
     """
+    by = list(by)
     candidates = (itemsets.filter(F.size("items") >= 2)
-                  .select(F.col("items").alias("__full"), F.col("freq").alias("frequency"),
+                  .select(*by, F.col("items").alias("__full"), F.col("freq").alias("frequency"),
                           F.explode("items").alias("__c"))
-                  .select(F.array_remove("__full", F.col("__c")).alias("antecedent"),
+                  .select(*by, F.array_remove("__full", F.col("__c")).alias("antecedent"),
                           F.array("__c").alias("consequent"), "frequency"))
-    antecedents = itemsets.select(F.col("items").alias("antecedent"),
+    antecedents = itemsets.select(*by, F.col("items").alias("antecedent"),
                                   F.col("freq").alias("__freq_ant"))
     consequents = (itemsets.filter(F.size("items") == 1)
-                   .select(F.col("items").alias("consequent"),
+                   .select(*by, F.col("items").alias("consequent"),
                            F.col("freq").alias("__freq_con")))
     confidence = F.col("frequency") / F.col("__freq_ant")
-    rules = (candidates.join(antecedents, "antecedent").join(consequents, "consequent")
+    rules = (candidates.join(antecedents, [*by, "antecedent"])
+             .join(consequents, [*by, "consequent"])
              .withColumn("confidence", confidence)
              .filter(F.col("confidence") >= F.lit(float(min_confidence))))
+    if by:
+        rules = rules.join(sizes.withColumnRenamed("n", "__n"), by)
+        n_col = F.col("__n").cast("double")
+    else:
+        n_col = n.cast("double")
     return rules.select(
-        "antecedent", "consequent", "confidence",
-        (F.col("frequency") / n.cast("double")).alias("support"),
-        (F.col("confidence") * n.cast("double") / F.col("__freq_con")).alias("lift"),
+        *by, "antecedent", "consequent", "confidence",
+        (F.col("frequency") / n_col).alias("support"),
+        (F.col("confidence") * n_col / F.col("__freq_con")).alias("lift"),
         "frequency")
 
 
 def association_rules(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
                       min_confidence: float = DEFAULT_MIN_CONFIDENCE,
-                      items: str = "items", method: str = "enumerate") -> DataFrame:
+                      items: str = "items", method: str = "enumerate",
+                      by: Sequence[str] = ()) -> DataFrame:
     """Rules with confidence, support, lift and frequency over ``baskets``."""
-    return mine_patterns(baskets, min_support, items, method).rules(min_confidence)
+    return mine_patterns(baskets, min_support, items, method, by).rules(min_confidence)
 
 
 def rule_itemset(rules: DataFrame) -> DataFrame:

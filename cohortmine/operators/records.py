@@ -101,7 +101,8 @@ def dedupe_lines(lines: DataFrame, value: str = "value",
     """
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("__first")
     agg = lines.groupBy(value).agg(first, F.count(F.lit(1)).alias("copies"))
-    return agg.select(value, *[F.col(f"__first.{c}").alias(c) for c in order], "copies")
+    kept = [c for c in lines.columns if c != value and c in order]
+    return agg.select(value, *[F.col(f"__first.{c}").alias(c) for c in kept], "copies")
 
 
 def merge_latest(current: DataFrame, delivery: DataFrame,

@@ -33,6 +33,14 @@ def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
     return type_cohort_export(df)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Header CSV files under ``path`` with an explicit schema, blanks kept."""
+    return (spark.read.option("header", True).schema(schema)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 def json_arrays(df: DataFrame) -> DataFrame:
     """Replace array, map and struct columns by their JSON text."""
     out = []
@@ -44,13 +52,18 @@ def json_arrays(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+               mode: str = "overwrite") -> None:
     """Write ``df`` as header CSV files under ``path``, replacing earlier output.
 
-    Arrays become JSON text; an empty cell stands for NULL.  With
-    ``partition_by`` each value gets its own sub-folder in a single write job.
+    Arrays become JSON text; an empty cell stands for NULL and an empty
+    string is written quoted.  Leading and trailing blanks are kept (Spark's
+    CSV writer trims them unless told not to).  With ``partition_by`` each
+    value gets its own sub-folder in a single write job.
     """
-    writer = json_arrays(df).write.mode("overwrite").option("header", True)
+    writer = (json_arrays(df).write.mode(mode).option("header", True)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
