@@ -15,7 +15,7 @@ from functools import cache
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PLACEHOLDER = re.compile(r"\{([a-z_0-9]+)\}")
+_PLACEHOLDER = re.compile(r"\{([a-z][a-z_0-9]*)\}")
 
 
 @cache

@@ -6,6 +6,7 @@ environment variable ``TEST_DATA_DIR``; there is no default.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -80,6 +81,8 @@ def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
