@@ -187,20 +187,28 @@ def sequence_summary(events: DataFrame, key: str = KEY, seq: str = "seq") -> Dat
                     (~F.col("__has_null") & (F.col("__max_tie") == 1)).alias("rising")))
 
 
-def spacing_summary(events: DataFrame, min_gap_months: int = 3, key: str = KEY,
-                    order: Sequence[str] = EVENT_ORDER,
-                    payload: Sequence[str] = EVENT_PAYLOAD) -> DataFrame:
+def spacing_summary(events: DataFrame, min_gap_months: int = 3, key: str = KEY) -> DataFrame:
     """Per entity: event count and whether every adjacent pair is spaced.
 
-    Uses ``lag`` over the history order and a boolean aggregate, so no
-    history is materialised as an array; a NULL gap counts as not spaced.
+    History order sorts by ``seq``, ``year`` and ``month`` first, so events
+    sharing those three values are adjacent and lie 0 months apart.  The test
+    therefore needs only per-(entity, seq, year, month) counts, aggregated
+    before the shuffle, and ``lag`` across those groups: a group of two or
+    more events fails (unless the minimum gap is 0 or less), and so does a
+    step between consecutive groups below the minimum.  A NULL year or month
+    fails wherever it takes part in a pair.  The window sees one row per
+    distinct (seq, year, month) of an entity, which the field widths bound,
+    instead of every event of a hot entity.
     """
-    w = history_window(key, order, payload)
+    groups = events.groupBy(key, "seq", "year", "month").agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first()
+                                         for c in ("seq", "year", "month")])
     mi = month_index("year", "month")
-    gap_ok = F.abs(mi - F.lag(mi).over(w)) >= F.lit(min_gap_months)
-    first = F.row_number().over(w) == 1
-    flagged = events.select(key, F.when(first, F.lit(True))
-                            .otherwise(F.coalesce(gap_ok, F.lit(False))).alias("__ok"))
+    inside_ok = (F.col("__c") == 1) | (F.lit(min_gap_months <= 0) & mi.isNotNull())
+    prev = F.lag(mi).over(w)
+    step_ok = F.when(F.row_number().over(w) == 1, F.lit(True)).otherwise(
+        F.coalesce(F.abs(mi - prev) >= F.lit(min_gap_months), F.lit(False)))
+    flagged = groups.select(key, "__c", (inside_ok & step_ok).alias("__ok"))
     return (flagged.groupBy(key)
-            .agg(F.count(F.lit(1)).cast("int").alias("n_events"),
+            .agg(F.sum("__c").cast("int").alias("n_events"),
                  F.bool_and("__ok").alias("spaced")))

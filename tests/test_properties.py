@@ -116,3 +116,36 @@ def test_cohort_matches_brute_force(spark, events):
     got = {r.entity_id: (r.segment, list(r.categories), list(r.measures))
            for r in build_cohort_from_events(df).collect()}
     assert got == brute_cohort(events)
+
+
+def brute_spacing(events, min_gap):
+    by_entity = {}
+    for e in events:
+        by_entity.setdefault(e[0], []).append(e)
+
+    def key(e):
+        return tuple((v is not None, v if v is not None else 0)
+                     for v in (e[1], e[3], e[4], e[2], e[5], e[6]))
+
+    out = {}
+    for entity, evs in by_entity.items():
+        evs = sorted(evs, key=key)
+        ok = True
+        for a, b in zip(evs, evs[1:]):
+            if None in (a[3], a[4], b[3], b[4]):
+                ok = False
+            elif abs((12 * b[3] + b[4]) - (12 * a[3] + a[4])) < min_gap:
+                ok = False
+        out[entity] = (len(evs), ok)
+    return out
+
+
+@SLOW
+@given(events=st.lists(event, min_size=1, max_size=30), min_gap=st.sampled_from([0, 3, 12]))
+def test_spacing_summary_matches_brute_force(spark, events, min_gap):
+    from cohortmine.operators.histories import spacing_summary
+
+    df = spark.createDataFrame(events, "entity_id string, seq int, category string, year int, "
+                                       "month int, measure int, segment string")
+    got = {r.entity_id: (r.n_events, r.spaced) for r in spacing_summary(df, min_gap).collect()}
+    assert got == brute_spacing(events, min_gap)
