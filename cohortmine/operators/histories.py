@@ -34,27 +34,32 @@ EVENT_ORDER: tuple[str, ...] = ("seq", "year", "month", "category", "measure")
 EVENT_PAYLOAD: tuple[str, ...] = ("segment",)
 
 
+def key_columns(key: str | Sequence[str]) -> list[str]:
+    """A key given as one column name or several, as a list."""
+    return [key] if isinstance(key, str) else list(key)
+
+
 def event_struct(order: Sequence[str] = EVENT_ORDER,
                  payload: Sequence[str] = EVENT_PAYLOAD) -> Column:
     """Struct led by the sort keys, so sorting structs sorts events."""
     return F.struct(*[F.col(c) for c in (*order, *payload)])
 
 
-def history_window(key: str = KEY, order: Sequence[str] = EVENT_ORDER,
+def history_window(key: str | Sequence[str] = KEY, order: Sequence[str] = EVENT_ORDER,
                    payload: Sequence[str] = EVENT_PAYLOAD) -> Window:
-    return Window.partitionBy(key).orderBy(
+    return Window.partitionBy(*key_columns(key)).orderBy(
         *[F.col(c).asc_nulls_first() for c in (*order, *payload)])
 
 
-def collect_histories(events: DataFrame, key: str = KEY,
+def collect_histories(events: DataFrame, key: str | Sequence[str] = KEY,
                       order: Sequence[str] = EVENT_ORDER,
                       payload: Sequence[str] = EVENT_PAYLOAD) -> DataFrame:
     """Every event of each entity as one sorted ``history`` array of structs."""
-    return (events.groupBy(key)
+    return (events.groupBy(*key_columns(key))
             .agg(F.sort_array(F.collect_list(event_struct(order, payload))).alias("history")))
 
 
-def first_events(events: DataFrame, n: int, key: str = KEY,
+def first_events(events: DataFrame, n: int, key: str | Sequence[str] = KEY,
                  order: Sequence[str] = EVENT_ORDER,
                  payload: Sequence[str] = EVENT_PAYLOAD) -> DataFrame:
     """The first ``n`` events of each entity in history order, with ``position``.
@@ -68,7 +73,7 @@ def first_events(events: DataFrame, n: int, key: str = KEY,
             .filter(F.col("position") <= n))
 
 
-def bounded_histories(events: DataFrame, max_len: int, key: str = KEY,
+def bounded_histories(events: DataFrame, max_len: int, key: str | Sequence[str] = KEY,
                       order: Sequence[str] = EVENT_ORDER,
                       payload: Sequence[str] = EVENT_PAYLOAD) -> DataFrame:
     """Histories of at most ``max_len`` events; longer entities are dropped whole."""

@@ -8,11 +8,12 @@ the shuffle.  Transitions and gaps are adjacent pairs of a history array.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import month_index
-from cohortmine.operators.histories import adjacent_pairs
 from cohortmine.operators.mining import DEFAULT_MIN_SUPPORT, min_count
 
 
@@ -59,21 +60,43 @@ def transitions(histories: DataFrame, items: str = "categories") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pairs")))
 
 
-def step_gaps(histories: DataFrame, history: str = "history") -> DataFrame:
-    """Months between consecutive events per step: count, backward, min, max, mean.
+def adjacent_gaps(histories: DataFrame, history: str = "history") -> DataFrame:
+    """One row per adjacent pair of a history of structs with year, month, category.
 
-    ``history`` is an array of structs with ``year`` and ``month``; the gap
-    is the later event's month index minus the earlier one's and may be
-    negative; min, max and mean are over absolute gaps.
+    Columns: from_position (1-based), from_category, to_category and gap, the
+    later event's month index minus the earlier one's (may be negative).
     """
-    gaps = adjacent_pairs(
-        history, lambda a, b: month_index(b["year"], b["month"]) - month_index(a["year"], a["month"]))
-    rows = (histories.filter(F.size(history) >= 2)
-            .select(F.posexplode(gaps).alias("__p", "gap"))
-            .select((F.col("__p") + 1).cast("int").alias("from_position"), "gap"))
-    return rows.groupBy("from_position").agg(
+    h = F.col(history)
+    steps = F.transform(
+        F.sequence(F.lit(1), F.size(h) - 1),
+        lambda p: F.struct(
+            p.cast("int").alias("from_position"),
+            F.get(h, p - 1)["category"].alias("from_category"),
+            F.get(h, p)["category"].alias("to_category"),
+            (month_index(F.get(h, p)["year"], F.get(h, p)["month"])
+             - month_index(F.get(h, p - 1)["year"], F.get(h, p - 1)["month"])).alias("gap")))
+    return histories.filter(F.size(history) >= 2).select(F.inline(steps))
+
+
+def gap_summary(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pairs, backward pairs and min, max, mean absolute gap per ``keys``."""
+    return pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.count(F.when(F.col("gap") < 0, F.lit(1))).alias("backward"),
         F.min(F.abs("gap")).cast("int").alias("min_gap"),
         F.max(F.abs("gap")).cast("int").alias("max_gap"),
         F.avg(F.abs("gap")).alias("mean_gap"))
+
+
+def step_gaps(histories: DataFrame, history: str = "history") -> DataFrame:
+    """Months between consecutive events per step: count, backward, min, max, mean.
+
+    ``history`` is an array of structs with ``year`` and ``month``; min, max
+    and mean are over absolute gaps.
+    """
+    return gap_summary(adjacent_gaps(histories, history), ["from_position"])
+
+
+def site_pair_gaps(histories: DataFrame, history: str = "history") -> DataFrame:
+    """The same gap summary per (from site, to site) pair of consecutive events."""
+    return gap_summary(adjacent_gaps(histories, history), ["from_category", "to_category"])

@@ -188,3 +188,50 @@ def gap_sweep(events: DataFrame, gaps: Sequence[int] = tuple(range(13)),
 
 def run_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap_sweep(_coded(spark, tables_dir))
+
+
+def release_of(path: str = "source_path") -> F.Column:
+    """Release number from a ``.../release_<R>/...`` file path; NULL without one."""
+    return F.regexp_extract(F.col(path), r"release_([0-9]+)/", 1).try_cast("int")
+
+
+def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len: int = 4,
+                      min_gap_months: int = 3) -> DataFrame:
+    """Cohort over the lines of releases up to R, for every release R.
+
+    Each event is copied to every cut-off at or after its own release (at most
+    the number of releases), and histories are keyed by (cut-off, patient), so
+    all cut-offs take one shuffle with the same bounded histories as the
+    cohort.  ``joined`` counts patients in the cohort at R but not at R-1,
+    ``left`` those in it at R-1 but not at R (a late line can add an event,
+    make a tie or break a gap).
+    """
+    events = coded_events(lines, lookup).withColumn("__release", release_of())
+    lo = events.select(F.min("__release")).scalar()
+    hi = events.select(F.max("__release")).scalar()
+    cut = (events.withColumn("release", F.explode(F.sequence("__release", hi)))
+           .drop("__release"))
+    limited = collect_histories(first_events(cut, max_len + 1, ["release", KEY])
+                                .drop("position"), ["release", KEY])
+    kept = (limited.filter(cohort_filter(min_len, max_len, min_gap_months))
+            .select("release", KEY, F.size("history").alias("n_events")))
+    sizes = kept.groupBy("release").agg(
+        F.count(F.lit(1)).alias("entities"),
+        *[F.count(F.when(F.col("n_events") == k, 1)).alias(f"len_{k}") for k in range(2, 5)])
+    member = kept.groupBy(KEY).agg(F.collect_set("release").alias("__in"))
+    moves = (member.select(F.explode(F.sequence(lo, hi)).alias("release"), "__in")
+             .select("release",
+                     F.array_contains("__in", F.col("release")).alias("__now"),
+                     F.array_contains("__in", F.col("release") - 1).alias("__before"))
+             .groupBy("release").agg(
+                 F.count(F.when(F.col("__now") & ~F.col("__before"), 1)).alias("joined"),
+                 F.count(F.when(~F.col("__now") & F.col("__before"), 1)).alias("left")))
+    releases = lines.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("release"))
+    out = releases.join(sizes, "release", "left").join(moves, "release", "left")
+    return out.select(F.col("release").cast("int"),
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ("entities", "len_2", "len_3", "len_4", "joined", "left")])
+
+
+def run_cohort_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_by_release(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))

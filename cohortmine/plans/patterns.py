@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmine.operators.histories import cohort_histories
 from cohortmine.operators.mining import DEFAULT_MIN_SUPPORT
-from cohortmine.operators.sequences import sequential_patterns, step_gaps, transitions
+from cohortmine.operators.sequences import (
+    sequential_patterns,
+    site_pair_gaps,
+    step_gaps,
+    transitions,
+)
 from cohortmine.plans.cohort import build_cohort, coded_events
 from cohortmine.sources.tables import registry_lines, site_codes
 
@@ -26,3 +31,9 @@ def run_position_transition_counts(spark: SparkSession, tables_dir: str) -> Data
 def run_gap_months_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = coded_events(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
     return step_gaps(cohort_histories(events), "history")
+
+
+def run_transition_gap_by_site_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months between consecutive cohort diagnoses per (from site, to site) pair."""
+    events = coded_events(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
+    return site_pair_gaps(cohort_histories(events), "history")

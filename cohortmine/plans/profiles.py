@@ -33,6 +33,22 @@ def _levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_levels(cohort)
 
 
+def profile_cohort(cohort: DataFrame, top_n: int = 150, q: float = 0.95) -> dict[str, DataFrame]:
+    """All descriptive reports of a cohort, each one aggregation over its level rows."""
+    levels = cohort_levels(cohort)
+    counts = count_by_segment(levels)
+    return {
+        "profile": level_profile(levels),
+        "count_by_segment": counts,
+        "range_summary": range_summary(levels),
+        "grouped_median": grouped_median(levels),
+        "dispersion_summary": dispersion_summary(levels),
+        "grouped_quantile": grouped_quantile(levels, q=q),
+        "summary_with_median": summary_with_median(levels),
+        "top_groups": top_groups(counts, "count", top_n),
+    }
+
+
 def run_profile_cohort_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, count, min, max, mean, median and stddev of age per level and site."""
     return level_profile(_levels(spark, tables_dir)).select(

@@ -9,6 +9,8 @@ from the session so that a cluster points them at shared storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Setting that names the folder under which jobs write their tables.  When it is
@@ -84,16 +86,17 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and return a plan that starts from it.
+def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
+    """Materialise ``df`` once on shared storage and return a plan that reads it.
 
-    Uses ``DataFrame.checkpoint`` into the session's checkpoint folder, which
-    survives the loss of executors.  When the session names no checkpoint
-    folder, one is set under the output folder, which is shared storage on a
-    cluster.
+    Writes a Parquet table into a fresh folder under the session's checkpoint
+    folder (``spark.checkpoint.dir``; the output folder when that is unset)
+    and reads it back.  That is one job, unlike ``DataFrame.checkpoint``,
+    which computes an uncached input twice; the files survive the loss of
+    executors, and adaptive execution sees their real size.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        root = checkpoint_root(spark) or f"{output_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    root = checkpoint_root(spark) or f"{output_root(spark)}/_checkpoints"
+    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
