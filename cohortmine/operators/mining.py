@@ -101,7 +101,14 @@ def mine_patterns(baskets: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
         return Patterns(_fpgrowth_itemsets(baskets, min_support, items), n)
     if method != "enumerate":
         raise ValueError(f"unknown method {method!r}")
-    counts = cut_lineage(itemset_counts(baskets, items, by))
+    return patterns_from_counts(cut_lineage(itemset_counts(baskets, items, by)),
+                                min_support, by)
+
+
+def patterns_from_counts(counts: DataFrame, min_support: float = DEFAULT_MIN_SUPPORT,
+                         by: Sequence[str] = ()) -> Patterns:
+    """Frequent itemsets from a count table ``*by, items, freq`` holding ``[]``."""
+    by = tuple(by)
     non_empty = counts.filter(F.size("items") > 0)
     if not by:
         n = (counts.filter(F.size("items") == 0)

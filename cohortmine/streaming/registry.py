@@ -24,7 +24,9 @@ dynamic partition overwrite.  Each bucket records the last batch applied to
 it, so a batch replayed after a failure is not applied twice.  The cohort
 table is partitioned the same way; a bucket left without cohort rows keeps a
 marker row with a NULL key, which ``read_cohort_table`` drops.  Optionally the
-order-free rules of the cohort are republished after each batch.
+order-free rules of the cohort are republished after each batch: itemset
+counts are kept per bucket (recomputed only for the buckets a batch touches,
+so a replay gives the same counts), and the rules come from their sum.
 """
 
 from __future__ import annotations
@@ -49,7 +51,8 @@ from cohortmine.operators.histories import (
 from cohortmine.operators.mining import (
     DEFAULT_MIN_CONFIDENCE,
     DEFAULT_MIN_SUPPORT,
-    association_rules,
+    itemset_counts,
+    patterns_from_counts,
 )
 from cohortmine.plans.cohort import coded_events, registry_events
 from cohortmine.session import cut_lineage
@@ -174,6 +177,7 @@ class CohortUpkeep:
         self.state_dir = state_dir
         self.cohort_dir = cohort_dir
         self.rules_dir = rules_dir
+        self.counts_dir = f"{state_dir}_itemset_counts"
         self.buckets = buckets
         self.min_len = min_len
         self.max_len = max_len
@@ -229,13 +233,26 @@ class CohortUpkeep:
         (rows.unionByName(marker_rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(self.cohort_dir))
+        if self.rules_dir:
+            baskets = rows.select("bucket", distinct_basket("categories").alias("items"))
+            counts = itemset_counts(baskets, by=("bucket",))
+            empty = markers.select(F.lit(None).cast("array<string>").alias("items"),
+                                   F.lit(0).cast("long").alias("freq"), "bucket")
+            (counts.unionByName(empty).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+             .parquet(self.counts_dir))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.state_dir))
 
     def _publish_rules(self, spark: SparkSession) -> None:
-        cohort = read_cohort_table(spark, self.cohort_dir)
-        baskets = cohort.select(distinct_basket("categories").alias("items"))
-        rules = association_rules(baskets, self.min_support, self.min_confidence)
+        """Rules from the sum of the per-bucket itemset counts (no re-mining)."""
+        try:
+            per_bucket = spark.read.parquet(self.counts_dir)
+        except AnalysisException:
+            return
+        counts = (per_bucket.filter(F.col("items").isNotNull())
+                  .groupBy("items").agg(F.sum("freq").cast("long").alias("freq")))
+        rules = patterns_from_counts(counts, self.min_support).rules(self.min_confidence)
         (rules.select("antecedent", "consequent", "confidence", "frequency")
          .write.mode("overwrite").parquet(self.rules_dir))
 
