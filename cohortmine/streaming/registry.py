@@ -196,8 +196,9 @@ class CohortUpkeep:
         spark = batch.sparkSession
         limit = self.max_len + 1
         coded = coded_events(batch, self.lookup)
-        summaries = (batch_summaries(coded, limit)
-                     .withColumn("bucket", bucket_of("entity_id", self.buckets)))
+        summaries = cut_lineage(batch_summaries(coded, limit)
+                                .withColumn("bucket", bucket_of("entity_id", self.buckets)),
+                                "batch-summaries")
         touched = sorted(r[0] for r in summaries.select("bucket").distinct().collect())
         state = self._state(spark, touched) if touched else None
         if state is not None:
