@@ -141,10 +141,11 @@ def history_fields(history: str = "history",
     return [F.transform(history, pick(f)).alias(name) for f, name in fields]
 
 
-def cohort_rows(hist: DataFrame, key: str = KEY, history: str = "history") -> DataFrame:
+def cohort_rows(hist: DataFrame, key: str | Sequence[str] = KEY,
+                history: str = "history") -> DataFrame:
     """Cohort schema from kept histories: segment of the first event, arrays in order."""
     return hist.select(
-        key,
+        *key_columns(key),
         F.get(F.col(history), 0)["segment"].alias("segment"),
         F.size(history).alias("n_events"),
         F.transform(history, lambda e: e["category"]).alias("categories"),

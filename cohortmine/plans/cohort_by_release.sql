@@ -24,7 +24,7 @@ WITH ev AS (
                     AND (pos = 1 OR (coalesce(seq > prev_seq, false)
                                      AND coalesce(abs(12 * year + month - prev_mi) >= 3, false))))
 )
-SELECT k.release,
+SELECT CAST(k.release AS INTEGER) AS release,
        (SELECT count(*) FROM cohort c WHERE c.release = k.release) AS entities,
        (SELECT count(*) FROM cohort c WHERE c.release = k.release AND c.n = 2) AS len_2,
        (SELECT count(*) FROM cohort c WHERE c.release = k.release AND c.n = 3) AS len_3,

@@ -20,6 +20,7 @@ from cohortmine.operators.histories import (
     adjacent_pairs,
     collect_histories,
     cohort_filter,
+    cohort_rows,
     event_counts,
     first_events,
     gap_flags,
@@ -195,16 +196,15 @@ def release_of(path: str = "source_path") -> F.Column:
     return F.regexp_extract(F.col(path), r"release_([0-9]+)/", 1).try_cast("int")
 
 
-def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len: int = 4,
-                      min_gap_months: int = 3) -> DataFrame:
-    """Cohort over the lines of releases up to R, for every release R.
+def release_cohorts(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len: int = 4,
+                    min_gap_months: int = 3) -> tuple[DataFrame, F.Column, F.Column]:
+    """Cohort rows over the lines of releases up to R, keyed by (release, entity).
 
     Each event is copied to every cut-off at or after its own release (at most
     the number of releases), and histories are keyed by (cut-off, patient), so
     all cut-offs take one shuffle with the same bounded histories as the
-    cohort.  ``joined`` counts patients in the cohort at R but not at R-1,
-    ``left`` those in it at R-1 but not at R (a late line can add an event,
-    make a tie or break a gap).
+    cohort.  Returns the rows and the first and last release as scalar
+    subqueries.
     """
     events = coded_events(lines, lookup).withColumn("__release", release_of())
     lo = events.select(F.min("__release")).scalar()
@@ -213,8 +213,20 @@ def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max
            .drop("__release"))
     limited = collect_histories(first_events(cut, max_len + 1, ["release", KEY])
                                 .drop("position"), ["release", KEY])
-    kept = (limited.filter(cohort_filter(min_len, max_len, min_gap_months))
-            .select("release", KEY, F.size("history").alias("n_events")))
+    kept = limited.filter(cohort_filter(min_len, max_len, min_gap_months))
+    rows = cohort_rows(kept, ["release", KEY]).withColumn("release", F.col("release").cast("int"))
+    return rows, lo, hi
+
+
+def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len: int = 4,
+                      min_gap_months: int = 3) -> DataFrame:
+    """Cohort size per release cut-off, with patients joining and leaving it.
+
+    ``joined`` counts patients in the cohort at R but not at R-1, ``left``
+    those in it at R-1 but not at R (a late line can add an event, make a tie
+    or break a gap).  Membership per patient is at most one row per release.
+    """
+    kept, lo, hi = release_cohorts(lines, lookup, min_len, max_len, min_gap_months)
     sizes = kept.groupBy("release").agg(
         F.count(F.lit(1)).alias("entities"),
         *[F.count(F.when(F.col("n_events") == k, 1)).alias(f"len_{k}") for k in range(2, 5)])

@@ -37,6 +37,7 @@ from cohortmine.operators.rules import (
 )
 from cohortmine.functions.columns import distinct_basket
 from cohortmine.plans.cohort import build_cohort
+from cohortmine.plans.histories import release_cohorts
 from cohortmine.plans.profiles import export_baskets
 from cohortmine.plans.tagged import tagged_baskets, tagged_rules
 from cohortmine.session import cut_lineage, output_path
@@ -248,3 +249,55 @@ def run_site_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "site_a", "site_b", "n_ab", "n_a", "n_b",
         (F.col("n_ab") / nd).alias("support"),
         (F.col("n_ab").cast("double") * nd / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
+def segment_rule_contrast(rules: DataFrame, segment_a: str = "1",
+                          segment_b: str = "2") -> DataFrame:
+    """Rules mined in both of two segments, with each confidence and the difference."""
+    def side(seg: str, tag: str) -> DataFrame:
+        return (rules.filter(F.col("segment") == seg)
+                .select("antecedent", "consequent",
+                        F.col("confidence").alias(f"confidence_{tag}"),
+                        F.col("frequency").alias(f"frequency_{tag}")))
+    both = side(segment_a, "a").join(side(segment_b, "b"), ["antecedent", "consequent"])
+    return both.select(
+        "antecedent", "consequent",
+        F.lit(segment_a).alias("segment_a"), F.lit(segment_b).alias("segment_b"),
+        "confidence_a", "confidence_b", "frequency_a", "frequency_b",
+        (F.col("confidence_a") - F.col("confidence_b")).alias("difference"))
+
+
+def run_segment_rule_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain cohort rules found for both sexes (1 and 2), side by side."""
+    return segment_rule_contrast(run_rules_by_segment(spark, tables_dir))
+
+
+def rule_changes_by_release(lines: DataFrame, lookup: DataFrame,
+                            min_support: float = DEFAULT_MIN_SUPPORT,
+                            min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+    """Plain cohort rules per release cut-off and how they changed since the last one.
+
+    Rules are mined for all cut-offs at once (itemsets counted per release);
+    each release's rules meet the previous release's in one full outer join.
+    ``status`` is ``appeared``, ``kept`` or ``vanished`` (a rule of R-1 that R
+    no longer has, shown with NULL confidence and frequency).
+    """
+    rows, _, hi = release_cohorts(lines, lookup)
+    baskets = rows.select("release", distinct_basket("categories").alias("items"))
+    rules = (association_rules(baskets, min_support, min_confidence, by=("release",))
+             .select("release", "antecedent", "consequent", "confidence", "frequency"))
+    previous = rules.select((F.col("release") + 1).alias("release"), "antecedent", "consequent",
+                            F.col("confidence").alias("previous_confidence"))
+    joined = (rules.join(previous, ["release", "antecedent", "consequent"], "full_outer")
+              .filter(F.col("release") <= hi))
+    status = (F.when(F.col("confidence").isNull(), F.lit("vanished"))
+              .when(F.col("previous_confidence").isNull(), F.lit("appeared"))
+              .otherwise(F.lit("kept")))
+    return joined.select(F.col("release").cast("int"), "antecedent", "consequent",
+                         status.alias("status"), "confidence", "frequency",
+                         "previous_confidence")
+
+
+def run_rule_changes_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rule_changes_by_release(registry_lines(spark, tables_dir),
+                                   site_codes(spark, tables_dir))
