@@ -56,8 +56,8 @@ def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                mode: str = "overwrite") -> None:
     """Write ``df`` as header CSV files under ``path``, replacing earlier output.
 
-    Arrays become JSON text; an empty cell stands for NULL and an empty
-    string is written quoted.  Leading and trailing blanks are kept (Spark's
+    Arrays become JSON text; an empty cell stands for NULL (an empty string
+    reads back as NULL too).  Leading and trailing blanks are kept (Spark's
     CSV writer trims them unless told not to).  With ``partition_by`` each
     value gets its own sub-folder in a single write job.
     """

@@ -46,7 +46,9 @@ def read_registry_text(spark: SparkSession, paths: str | Sequence[str]) -> DataF
 
     One multi-path scan replaces a union of per-file reads; ``source_path`` is
     the file each line came from.  Text files carry no line numbers, so
-    ``line_number`` is NULL here; tables that recorded it keep it.
+    ``line_number`` is NULL here; tables that recorded it keep it.  Hadoop's
+    line reader drops a UTF-8 byte-order mark at the very start of a file, so
+    that first line decodes at its true positions.
     """
     if isinstance(paths, str):
         paths = [paths]
