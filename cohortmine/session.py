@@ -86,6 +86,11 @@ def checkpoint_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
+def _lineage_folder(spark: SparkSession, name: str) -> str:
+    root = checkpoint_root(spark) or f"{output_root(spark)}/_checkpoints"
+    return f"{root}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
     """Materialise ``df`` once on shared storage and return a plan that reads it.
 
@@ -96,7 +101,35 @@ def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
     executors, and adaptive execution sees their real size.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark) or f"{output_root(spark)}/_checkpoints"
-    path = f"{root}/{name}-{uuid.uuid4().hex}"
+    path = _lineage_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class LineageScope:
+    """Like ``cut_lineage``, but the folders it writes are removed on exit.
+
+    For repeated work such as stream batches: every folder is made inside the
+    scope, and nothing read from it is used after the scope closes.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def cut(self, df: DataFrame, name: str = "lineage") -> DataFrame:
+        path = _lineage_folder(self.spark, name)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> "LineageScope":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+        self.paths.clear()

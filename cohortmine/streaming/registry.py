@@ -55,7 +55,7 @@ from cohortmine.operators.mining import (
     patterns_from_counts,
 )
 from cohortmine.plans.cohort import coded_events, registry_events
-from cohortmine.session import cut_lineage
+from cohortmine.session import LineageScope
 from cohortmine.sources.registry import MALIGNANT_STATUSES
 
 REGISTRY_LINE_SCHEMA = ("value string, source_path string, line_number bigint, "
@@ -194,11 +194,18 @@ class CohortUpkeep:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        with LineageScope(spark) as scope:
+            self._batch(spark, batch, batch_id, scope)
+        if self.rules_dir:
+            self._publish_rules(spark)
+
+    def _batch(self, spark: SparkSession, batch: DataFrame, batch_id: int,
+               scope: LineageScope) -> None:
         limit = self.max_len + 1
         coded = coded_events(batch, self.lookup)
-        summaries = cut_lineage(batch_summaries(coded, limit)
-                                .withColumn("bucket", bucket_of("entity_id", self.buckets)),
-                                "batch-summaries")
+        summaries = scope.cut(batch_summaries(coded, limit)
+                              .withColumn("bucket", bucket_of("entity_id", self.buckets)),
+                              "batch-summaries")
         touched = sorted(r[0] for r in summaries.select("bucket").distinct().collect())
         state = self._state(spark, touched) if touched else None
         if state is not None:
@@ -208,12 +215,10 @@ class CohortUpkeep:
             state = state.filter(F.col("bucket").isin(touched))
         if touched:
             self._apply(spark, summaries.filter(F.col("bucket").isin(touched)), state,
-                        touched, batch_id)
-        if self.rules_dir:
-            self._publish_rules(spark)
+                        touched, batch_id, scope)
 
     def _apply(self, spark: SparkSession, summaries: DataFrame, state: DataFrame | None,
-               touched: list[int], batch_id: int) -> None:
+               touched: list[int], batch_id: int, scope: LineageScope) -> None:
         limit = self.max_len + 1
         fresh = summaries.select("entity_id", "n", "events")
         if state is None:
@@ -221,8 +226,9 @@ class CohortUpkeep:
         else:
             merged = merge_summaries(state.select("entity_id", "n", "events"), fresh, limit,
                                      self.max_len)
-        merged = cut_lineage(merged.withColumn("bucket", bucket_of("entity_id", self.buckets))
-                             .withColumn("applied", F.lit(int(batch_id)).cast("long")))
+        merged = scope.cut(merged.withColumn("bucket", bucket_of("entity_id", self.buckets))
+                           .withColumn("applied", F.lit(int(batch_id)).cast("long")),
+                           "merged-state")
         in_cohort = (merged.filter(F.col("n").between(self.min_len, self.max_len))
                      .withColumnRenamed("events", "history")
                      .filter(cohort_filter(self.min_len, self.max_len, self.min_gap_months)))
