@@ -44,6 +44,19 @@ def clean_baskets(baskets: DataFrame, items: str = "items",
                     .alias("basket")))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group).
+
+    Spark plans ``<=>`` keys as an ordinary hash or sort-merge equi-join.
+    """
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def min_count(min_support: float, n: Column) -> Column:
     """``ceil(min_support * N)`` computed in double precision."""
     return F.ceil(F.lit(float(min_support)).cast("double") * n.cast("double"))
@@ -115,7 +128,7 @@ def patterns_from_counts(counts: DataFrame, min_support: float = DEFAULT_MIN_SUP
              .select(F.coalesce(F.max("freq"), F.lit(0)).alias("n")).scalar())
         return Patterns(non_empty.filter(F.col("freq") >= min_count(min_support, n)), n)
     sizes = counts.filter(F.size("items") == 0).select(*by, F.col("freq").alias("n"))
-    frequent = (non_empty.join(sizes, list(by))
+    frequent = (join_null_safe(non_empty, sizes, by)
                 .filter(F.col("freq") >= min_count(min_support, F.col("n"))).drop("n"))
     return Patterns(frequent, None, sizes, by)
 
@@ -157,12 +170,16 @@ def rules_from_itemsets(itemsets: DataFrame, n: Column | None,
                    .select(*by, F.col("items").alias("consequent"),
                            F.col("freq").alias("__freq_con")))
     confidence = F.col("frequency") / F.col("__freq_ant")
-    rules = (candidates.join(antecedents, [*by, "antecedent"])
-             .join(consequents, [*by, "consequent"])
+    if by:
+        joined = join_null_safe(join_null_safe(candidates, antecedents, [*by, "antecedent"]),
+                                consequents, [*by, "consequent"])
+    else:
+        joined = candidates.join(antecedents, "antecedent").join(consequents, "consequent")
+    rules = (joined
              .withColumn("confidence", confidence)
              .filter(F.col("confidence") >= F.lit(float(min_confidence))))
     if by:
-        rules = rules.join(sizes.withColumnRenamed("n", "__n"), by)
+        rules = join_null_safe(rules, sizes.withColumnRenamed("n", "__n"), by)
         n_col = F.col("__n").cast("double")
     else:
         n_col = n.cast("double")

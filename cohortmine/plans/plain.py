@@ -301,3 +301,21 @@ def rule_changes_by_release(lines: DataFrame, lookup: DataFrame,
 def run_rule_changes_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rule_changes_by_release(registry_lines(spark, tables_dir),
                                    site_codes(spark, tables_dir))
+
+
+def age_band(measure: F.Column, width: int = 10) -> F.Column:
+    """Lower bound of the ``width``-year band holding an age; NULL stays NULL."""
+    return (F.floor(measure / F.lit(width)) * F.lit(width)).cast("int")
+
+
+def run_age_band_rules(spark: SparkSession, tables_dir: str, width: int = 10) -> DataFrame:
+    """Plain cohort rules mined per ten-year band of the age at the first tumour.
+
+    Thresholds are relative to each band's number of baskets; patients whose
+    first age is unknown form their own (NULL) band.
+    """
+    cohort = build_cohort(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
+    baskets = cohort.select(age_band(F.get("measures", 0), width).alias("age_band"),
+                            distinct_basket("categories").alias("items"))
+    rules = association_rules(baskets, by=("age_band",))
+    return rules.select(*FREQ_RULE_COLUMNS, "age_band")
