@@ -36,6 +36,31 @@ def recommended_conf() -> dict[str, str]:
     }
 
 
+def sized_conf(input_bytes: int, total_cores: int,
+               target_partition_bytes: int = 256 * 1024 ** 2,
+               shuffle_fraction: float = 0.5) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of registry lines.
+
+    Scan splits of ``target_partition_bytes`` keep each task's input small
+    enough to sort for the per-patient window limit in memory; the shuffle
+    starts with enough partitions for about ``shuffle_fraction`` of the input
+    (decoded, filtered events are smaller than raw lines) at the same target
+    size, never fewer than two per core, and adaptive execution coalesces them
+    down to the advisory size.  Skewed partitions above four times the target
+    are split.
+    """
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = max(2 * total_cores, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
+            str(4 * target_partition_bytes),
+    }
+
+
 def get_session(master: str | None = None, app_name: str = "cohortmine",
                 conf: dict[str, str] | None = None) -> SparkSession:
     """Build or reuse a session with ``recommended_conf`` plus ``conf``."""
