@@ -149,3 +149,36 @@ def test_spacing_summary_matches_brute_force(spark, events, min_gap):
                                        "month int, measure int, segment string")
     got = {r.entity_id: (r.n_events, r.spaced) for r in spacing_summary(df, min_gap).collect()}
     assert got == brute_spacing(events, min_gap)
+
+
+def test_fpgrowth_method_gives_the_same_itemsets(spark, small_dir):
+    from cohortmine.plans.cohort import build_cohort, plain_baskets
+    from cohortmine.plans.tagged import tagged_baskets
+    from cohortmine.sources.tables import registry_lines, site_codes
+
+    cohort = build_cohort(registry_lines(spark, small_dir), site_codes(spark, small_dir))
+    for baskets in (plain_baskets(cohort), tagged_baskets(cohort)):
+        for support in (0.000015, 0.02):
+            exact = mine_patterns(baskets, support)
+            tree = mine_patterns(baskets, support, method="fpgrowth")
+            assert ({(tuple(r.items), r.freq) for r in exact.itemsets.collect()}
+                    == {(tuple(r.items), r.freq) for r in tree.itemsets.collect()})
+            assert ({(tuple(r.antecedent), r.consequent[0], r.frequency)
+                     for r in exact.rules().collect()}
+                    == {(tuple(r.antecedent), r.consequent[0], r.frequency)
+                        for r in tree.rules().collect()})
+
+
+def test_cohort_ignores_row_order_and_partitioning(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from cohortmine.plans.cohort import build_cohort
+    from cohortmine.sources.tables import registry_lines, site_codes
+
+    lines = registry_lines(spark, odd_dir)
+    lookup = site_codes(spark, odd_dir)
+    base = sorted(map(tuple, build_cohort(lines, lookup).collect()), key=str)
+    shuffled = lines.repartition(7, F.rand(seed=3)).orderBy(F.rand(seed=5))
+    assert sorted(map(tuple, build_cohort(shuffled, lookup).collect()), key=str) == base
+    single = lines.coalesce(1)
+    assert sorted(map(tuple, build_cohort(single, lookup).collect()), key=str) == base
