@@ -68,3 +68,16 @@ def test_month_arithmetic(spark):
     assert gaps == [2, 1, 98, None]
     years = [r[0] for r in df.select(fractional_year("y1", "m1")).collect()]
     assert years == [2000 + 11 / 12, 2001.0, 2008.25, None]
+
+
+def test_sql_over_views_joins_registered_frames(spark):
+    from cohortmine.operators.views import sql_over_views
+
+    events = spark.createDataFrame([("e1", 1), ("e1", 2), ("e2", 2)], "entity_id string, code int")
+    lookup = spark.createDataFrame([(1, "Breast"), (2, "Lung")], "code int, description string")
+    out = sql_over_views(
+        spark,
+        "SELECT description, count(*) AS n FROM events JOIN lookup USING (code) "
+        "GROUP BY description ORDER BY description",
+        events=events, lookup=lookup)
+    assert [tuple(r) for r in out.collect()] == [("Breast", 1), ("Lung", 2)]
