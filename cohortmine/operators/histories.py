@@ -47,6 +47,7 @@ def event_struct(order: Sequence[str] = EVENT_ORDER,
 
 def history_window(key: str | Sequence[str] = KEY, order: Sequence[str] = EVENT_ORDER,
                    payload: Sequence[str] = EVENT_PAYLOAD) -> Window:
+    """Window over one entity's events in history order."""
     return Window.partitionBy(*key_columns(key)).orderBy(
         *[F.col(c).asc_nulls_first() for c in (*order, *payload)])
 
@@ -113,6 +114,7 @@ def strictly_rising(history: Column | str = "history", field: str = "seq") -> Co
 
 def no_missing(history: Column | str = "history",
                fields: Sequence[str] = ("seq", "month", "year")) -> Column:
+    """True when no event of the history lacks any of ``fields``."""
     h = F.col(history) if isinstance(history, str) else history
     return F.forall(h, lambda e: ~reduce(lambda a, b: a | b, [e[f].isNull() for f in fields]))
 

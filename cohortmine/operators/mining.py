@@ -99,6 +99,7 @@ class Patterns:
     by: tuple[str, ...] = ()
 
     def rules(self, min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+        """Single-consequent rules of these itemsets at ``min_confidence``."""
         return rules_from_itemsets(self.itemsets, self.n, min_confidence, self.by, self.sizes)
 
 

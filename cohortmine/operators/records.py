@@ -141,4 +141,5 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def malignant_only(events: DataFrame, statuses: Sequence[str] = MALIGNANT_STATUSES) -> DataFrame:
+    """Events whose status is one of the malignant codes."""
     return events.filter(F.col("status").isin(list(statuses)))

@@ -93,6 +93,7 @@ def run_ingest_registry_events(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_decode_site_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malignant events with their site code replaced by its label."""
     return coded_events(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
 
 

@@ -58,6 +58,7 @@ def run_collect_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_filter_history_length(spark: SparkSession, tables_dir: str,
                               min_len: int = 2, max_len: int = 4) -> DataFrame:
+    """Entities with ``min_len``..``max_len`` coded events (counted, never collected)."""
     counts = event_counts(_coded(spark, tables_dir))
     return counts.filter(F.col("n_events").between(min_len, max_len))
 
@@ -71,12 +72,14 @@ def run_flag_event_gaps(spark: SparkSession, tables_dir: str,
 
 def run_filter_spaced_histories(spark: SparkSession, tables_dir: str,
                                 min_gap_months: int = 3) -> DataFrame:
+    """Entities of two or more events whose adjacent diagnoses are all spaced."""
     summary = spacing_summary(_coded(spark, tables_dir), min_gap_months)
     return (summary.filter((F.col("n_events") >= 2) & F.col("spaced"))
             .select(KEY, "n_events"))
 
 
 def run_filter_increasing_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities of two or more events whose sequence numbers rise strictly."""
     summary = sequence_summary(_coded(spark, tables_dir))
     return (summary.filter((F.col("n_events") >= 2) & F.col("rising"))
             .select(KEY, "n_events"))
@@ -93,11 +96,13 @@ def run_widen_histories(spark: SparkSession, tables_dir: str, width: int = 4) ->
 
 
 def run_renumber_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort events with positions 1..n in place of sequence numbers."""
     events = cohort_events(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
     return events.select(KEY, F.col("position").cast("int"), "seq", "category", "measure")
 
 
 def run_tag_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cohort entity's basket of position-tagged sites."""
     return _cohort(spark, tables_dir).select(KEY, tag_positions("categories").alias("items"))
 
 
@@ -155,6 +160,7 @@ def cohort_funnel(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len
 
 
 def run_cohort_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows surviving each stage from raw lines to the cohort."""
     return cohort_funnel(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
 
 
@@ -188,6 +194,7 @@ def gap_sweep(events: DataFrame, gaps: Sequence[int] = tuple(range(13)),
 
 
 def run_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort size by length for each minimum gap from 0 to 12 months."""
     return gap_sweep(_coded(spark, tables_dir))
 
 
@@ -246,4 +253,5 @@ def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max
 
 
 def run_cohort_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort size per release cut-off, with patients joining and leaving."""
     return cohort_by_release(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))

@@ -47,10 +47,12 @@ def run_decode_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_filter_key_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded lines whose patient key has exactly eight characters."""
     return filter_key_length(decode_fixed_width(registry_lines(spark, tables_dir)))
 
 
 def run_filter_malignant_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed decoded lines whose behaviour code is malignant (3, 4 or 6)."""
     records = filter_key_length(decode_fixed_width(registry_lines(spark, tables_dir)))
     return filter_status(records, "status", MALIGNANT_STATUSES)
 
@@ -61,14 +63,17 @@ def run_cast_record_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The site lookup with every row as stored."""
     return site_codes(spark, tables_dir)
 
 
 def run_read_cohort_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide cohort export with labels as stored and ages as numbers."""
     return cohort_export(spark, tables_dir)
 
 
 def run_fractional_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyed event's diagnosis date as year + month / 12."""
     events = registry_events(registry_lines(spark, tables_dir))
     return events.select("source_path", "line_number", "entity_id",
                          fractional_year("year", "month").alias("date"))

@@ -24,11 +24,13 @@ def run_sequential_site_patterns(spark: SparkSession, tables_dir: str,
 
 
 def run_position_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one site follows another at each step of cohort histories."""
     cohort = build_cohort(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
     return transitions(cohort, "categories")
 
 
 def run_gap_months_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months between consecutive cohort diagnoses, summarised per step."""
     events = coded_events(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
     return step_gaps(cohort_histories(events), "history")
 

@@ -50,6 +50,7 @@ SWEEP_SUPPORTS = (0.000015, 0.0001, 0.002, 0.01)
 
 def export_patterns(spark: SparkSession, tables_dir: str,
                     min_support: float = DEFAULT_MIN_SUPPORT) -> Patterns:
+    """Frequent itemsets of the wide export's order-free baskets."""
     return mine_patterns(export_baskets(cohort_export(spark, tables_dir)), min_support)
 
 
@@ -61,10 +62,12 @@ def export_rules(spark: SparkSession, tables_dir: str,
 
 
 def run_frequent_itemsets_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent sets of sites among the export's baskets, with counts."""
     return export_patterns(spark, tables_dir).itemsets
 
 
 def run_association_rules_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules of the export's baskets with confidence, support and lift."""
     return export_rules(spark, tables_dir).select(
         "antecedent", "consequent", "confidence", "support", "lift")
 
@@ -77,6 +80,7 @@ def run_attach_rule_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_rule_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plain rule with the sorted union of its two sides."""
     rules = export_rules(spark, tables_dir).select("antecedent", "consequent")
     return rule_itemset(rules)
 
@@ -86,22 +90,27 @@ def _freq_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_split_rules_by_arity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plain rules with frequency, labelled pairwise or higher."""
     return split_rules_by_arity(_freq_rules(spark, tables_dir))
 
 
 def run_higher_order_focus_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Higher-order plain rules naming a focus site, once per focus site."""
     return higher_order_rules(_freq_rules(spark, tables_dir), PLAIN_FOCUS)
 
 
 def run_directional_focus_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise plain rules with a focus site on one side, labelled by side."""
     return directional_rules(_freq_rules(spark, tables_dir), PLAIN_FOCUS)
 
 
 def run_focus_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All plain focus slices, pairwise by direction and higher-order, in one table."""
     return focus_rule_table(_freq_rules(spark, tables_dir), PLAIN_FOCUS)
 
 
 def directional_slice_names(focus: Sequence[str] = PLAIN_FOCUS) -> list[str]:
+    """Names of the directional slices, ``<focus>_<side>``."""
     return [f"{f}_{side}" for f in focus for side in ("antecedent", "consequent")]
 
 
@@ -299,6 +308,7 @@ def rule_changes_by_release(lines: DataFrame, lookup: DataFrame,
 
 
 def run_rule_changes_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship rules per release cut-off, marked appeared, kept or vanished."""
     return rule_changes_by_release(registry_lines(spark, tables_dir),
                                    site_codes(spark, tables_dir))
 

@@ -57,26 +57,32 @@ def run_profile_cohort_levels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_count_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort events per level, site and sex."""
     return count_by_segment(_levels(spark, tables_dir))
 
 
 def run_range_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age range, mean and known-age count per level and site."""
     return range_summary(_levels(spark, tables_dir))
 
 
 def run_grouped_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median age per level and site, an observed age."""
     return grouped_median(_levels(spark, tables_dir))
 
 
 def run_dispersion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, known-age count and sample deviation per level and site."""
     return dispersion_summary(_levels(spark, tables_dir))
 
 
 def run_grouped_quantile(spark: SparkSession, tables_dir: str, q: float = 0.95) -> DataFrame:
+    """Approximate ``q``-quantile of age per level and site."""
     return grouped_quantile(_levels(spark, tables_dir), q=q)
 
 
 def run_level_summary_with_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Range, mean, count and median of age per level and site, in one pass."""
     return summary_with_median(_levels(spark, tables_dir))
 
 
@@ -86,11 +92,13 @@ def run_top_groups(spark: SparkSession, tables_dir: str, n: int = 150) -> DataFr
 
 
 def run_approx_distinct_patients_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct patients per site (HyperLogLog++, 1% standard error)."""
     events = coded_events(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
     return approx_distinct(events, ["category"], "entity_id", "patients")
 
 
 def run_approx_age_quantiles_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate age quartiles per site over all coded malignant events."""
     events = coded_events(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
     return approx_quantiles(events, ["category"], "measure")
 
@@ -106,10 +114,12 @@ def run_profile_export_levels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_unpivot_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide export as one row per patient and level, tags stripped."""
     return unpivot_levels(cohort_export(spark, tables_dir))
 
 
 def run_classify_cohort_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Depth of each wide export row: its last set level."""
     return classify_depth(cohort_export(spark, tables_dir))
 
 
@@ -126,6 +136,7 @@ def export_labels(wide: DataFrame) -> F.Column:
 
 
 def run_mask_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wide row's labels with later repeats blanked out."""
     wide = cohort_export(spark, tables_dir)
     return wide.select("Patient_ID", mask_repeats(export_labels(wide)).alias("items"))
 
@@ -137,9 +148,11 @@ def export_baskets(wide: DataFrame) -> DataFrame:
 
 
 def run_distinct_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sorted basket of distinct labels per wide row, with its size."""
     return export_baskets(cohort_export(spark, tables_dir))
 
 
 def run_basket_size_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wide export baskets per number of distinct sites."""
     baskets = export_baskets(cohort_export(spark, tables_dir))
     return baskets.groupBy("Size").agg(F.count(F.lit(1)).alias("baskets"))

@@ -28,4 +28,5 @@ def load_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all reference queries."""
     return sorted(p.stem for f in _FOLDERS for p in f.glob("*.sql"))

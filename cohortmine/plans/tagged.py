@@ -37,6 +37,7 @@ def tagged_baskets(cohort: DataFrame) -> DataFrame:
 
 def tagged_patterns(spark: SparkSession, tables_dir: str,
                     min_support: float = DEFAULT_MIN_SUPPORT) -> Patterns:
+    """Frequent itemsets of the cohort's tagged baskets."""
     cohort = build_cohort(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
     return mine_patterns(tagged_baskets(cohort), min_support)
 
@@ -44,28 +45,34 @@ def tagged_patterns(spark: SparkSession, tables_dir: str,
 def tagged_rules(spark: SparkSession, tables_dir: str,
                  min_support: float = DEFAULT_MIN_SUPPORT,
                  min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+    """Rules of the cohort's tagged baskets with confidence, support and lift."""
     return tagged_patterns(spark, tables_dir, min_support).rules(min_confidence)
 
 
 def run_frequent_itemsets_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent sets of position-tagged sites among cohort baskets."""
     return tagged_patterns(spark, tables_dir).itemsets
 
 
 def run_association_rules_tagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules among tagged cohort baskets with confidence, support and lift."""
     return tagged_rules(spark, tables_dir).select(*RULE_COLUMNS, "support", "lift")
 
 
 def run_flatten_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged rules with antecedent items and consequent as scalar columns."""
     return flatten_rules(tagged_rules(spark, tables_dir).select(*RULE_COLUMNS))
 
 
 def run_tagged_family_rules(spark: SparkSession, tables_dir: str,
                             distinct: bool = False) -> DataFrame:
+    """Tagged rules naming a focus site at any position, once per matching tag."""
     rules = tagged_rules(spark, tables_dir).select(*RULE_COLUMNS)
     return tagged_family_rules(rules, TAGGED_FOCUS, distinct=distinct)
 
 
 def run_limit_patterns(spark: SparkSession, tables_dir: str, n: int = 1363) -> DataFrame:
+    """The first ``n`` tagged itemsets in array order, ranked."""
     return limit_patterns(tagged_patterns(spark, tables_dir).itemsets, n)
 
 

@@ -143,6 +143,7 @@ class LineageScope:
         self.paths: list[str] = []
 
     def cut(self, df: DataFrame, name: str = "lineage") -> DataFrame:
+        """Materialise ``df`` into a folder this scope removes on exit."""
         path = _lineage_folder(self.spark, name)
         df.write.parquet(path)
         self.paths.append(path)

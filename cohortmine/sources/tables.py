@@ -17,6 +17,7 @@ WIDE_AGES = ("Age_1", "Age_2", "Age_3", "Age_4")
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of the named Parquet table in a tables folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

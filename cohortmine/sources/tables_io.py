@@ -21,4 +21,5 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table written by ``write_table``."""
     return spark.read.parquet(path)

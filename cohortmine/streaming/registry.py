@@ -132,6 +132,7 @@ def start_arrival_counts(spark: SparkSession, landing_dir: str, counts_dir: str,
 # Cohort upkeep --------------------------------------------------------------
 
 def bucket_of(key: str = "entity_id", buckets: int = 64) -> Column:
+    """Stable hash bucket of the key, for partitioning stream state."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
 
 

@@ -81,3 +81,16 @@ def test_sql_over_views_joins_registered_frames(spark):
         "GROUP BY description ORDER BY description",
         events=events, lookup=lookup)
     assert [tuple(r) for r in out.collect()] == [("Breast", 1), ("Lung", 2)]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, scratch, capsys):
+    import os
+
+    from cohortmine.__main__ import jobs, main
+
+    assert {"build_cohort", "cohort_plain_rules", "mine_tagged_rules"} <= set(jobs())
+    assert main(["list"]) == 0
+    assert "cohort_plain_rules" in capsys.readouterr().out
+    out = os.path.join(scratch, "cli-baskets")
+    assert main(["basket_size_counts", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(out).count() >= 1
