@@ -4,11 +4,13 @@ from cohortmine.functions.columns import (
     basket_size,
     canonical_itemset,
     distinct_basket,
+    file_group,
     fractional_year,
     mask_repeats,
     month_index,
     parse_decimal,
     parse_int,
+    release_number,
     strip_position_tag,
     tag_positions,
 )
@@ -17,11 +19,13 @@ __all__ = [
     "basket_size",
     "canonical_itemset",
     "distinct_basket",
+    "file_group",
     "fractional_year",
     "mask_repeats",
     "month_index",
     "parse_decimal",
     "parse_int",
+    "release_number",
     "strip_position_tag",
     "tag_positions",
 ]

@@ -86,3 +86,13 @@ def basket_size(items: Column | str) -> Column:
 def canonical_itemset(items: Column | str, asc: bool = True) -> Column:
     """Sorted copy, so that equal sets compare equal as arrays."""
     return F.sort_array(_col(items), asc=asc)
+
+
+def file_group(path: Column | str = "source_path") -> Column:
+    """Site group of a registry file: its last path component without ``.TXT``."""
+    return F.regexp_replace(F.substring_index(_col(path), "/", -1), r"\.TXT$", "")
+
+
+def release_number(path: Column | str = "source_path") -> Column:
+    """Release number from a ``.../release_<R>/...`` path; NULL without one."""
+    return F.regexp_extract(_col(path), r"release_([0-9]+)/", 1).try_cast("int")

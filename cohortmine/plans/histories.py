@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmine.functions.columns import month_index, tag_positions
+from cohortmine.functions.columns import month_index, release_number, tag_positions
 from cohortmine.operators.histories import (
     KEY,
     adjacent_pairs,
@@ -198,11 +198,6 @@ def run_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap_sweep(_coded(spark, tables_dir))
 
 
-def release_of(path: str = "source_path") -> F.Column:
-    """Release number from a ``.../release_<R>/...`` file path; NULL without one."""
-    return F.regexp_extract(F.col(path), r"release_([0-9]+)/", 1).try_cast("int")
-
-
 def release_cohorts(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len: int = 4,
                     min_gap_months: int = 3) -> tuple[DataFrame, F.Column, F.Column]:
     """Cohort rows over the lines of releases up to R, keyed by (release, entity).
@@ -213,7 +208,7 @@ def release_cohorts(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_l
     cohort.  Returns the rows and the first and last release as scalar
     subqueries.
     """
-    events = coded_events(lines, lookup).withColumn("__release", release_of())
+    events = coded_events(lines, lookup).withColumn("__release", release_number())
     lo = events.select(F.min("__release")).scalar()
     hi = events.select(F.max("__release")).scalar()
     cut = (events.withColumn("release", F.explode(F.sequence("__release", hi)))

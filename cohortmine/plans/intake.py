@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmine.functions.columns import fractional_year
+from cohortmine.functions.columns import file_group, fractional_year, release_number
 from cohortmine.operators.records import (
     dedupe_lines,
     merge_latest,
@@ -142,3 +142,53 @@ def run_registry_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                    F.lit(False)).alias("bom"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"))
+
+
+def cross_release_repeats(lines: DataFrame) -> DataFrame:
+    """Full records that reappear unchanged in another release of the same group.
+
+    Per file group: ``records`` distinct full records, ``repeated`` those found
+    in files of two or more releases, and ``release_copies`` the releases
+    beyond the first that hold them.  Distinct (group, record, release)
+    triples are aggregated before the shuffle, so a record copied many times
+    costs one row per release.
+    """
+    full = lines.filter(F.length("value") >= FULL_RECORD_LENGTH)
+    triples = full.select(file_group().alias("file_group"), "value",
+                          release_number().alias("release")).distinct()
+    per_record = triples.groupBy("file_group", "value").agg(
+        F.count("release").alias("__releases"))
+    return per_record.groupBy("file_group").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("__releases") >= 2, 1)).alias("repeated"),
+        F.sum(F.greatest(F.col("__releases") - 1, F.lit(0))).cast("bigint")
+        .alias("release_copies"))
+
+
+def run_cross_release_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records repeated unchanged across releases, per file group."""
+    return cross_release_repeats(registry_lines(spark, tables_dir))
+
+
+def late_arrivals(lines: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per file: lines, lines landing more than ``late_after_days`` after the file's
+    first line, and the largest delay in whole days.
+
+    The file's first arrival is a per-file minimum joined back on the path;
+    adaptive execution splits a file that holds a large share of all lines.
+    """
+    first = lines.groupBy("source_path").agg(F.min("received_at").alias("__first"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("__first"))
+    days = F.floor(delay / F.lit(86_400_000_000)).cast("int")
+    joined = lines.join(first, "source_path").select(
+        "source_path", (delay > F.lit(late_after_days * 86_400_000_000)).alias("__late"),
+        days.alias("__days"))
+    return joined.groupBy("source_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("__late"), 1)).alias("late_lines"),
+        F.max("__days").alias("max_delay_days"))
+
+
+def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines landing more than a day after the rest of their file, per file."""
+    return late_arrivals(registry_lines(spark, tables_dir))

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortmine.functions.columns import distinct_basket
+from cohortmine.functions.columns import distinct_basket, file_group
 from cohortmine.operators.histories import (
     EVENT_ORDER,
     EVENT_PAYLOAD,
@@ -97,11 +97,6 @@ def arrival_day(ts: str = "received_at") -> Column:
     return F.call_function("date_from_unix_date", days)
 
 
-def file_group(path: str = "source_path") -> Column:
-    """Last path component without its ``.TXT`` ending."""
-    return F.regexp_replace(F.substring_index(F.col(path), "/", -1), r"\.TXT$", "")
-
-
 def arrival_counts(lines: DataFrame, statuses: Sequence[str] = MALIGNANT_STATUSES) -> DataFrame:
     """Lines and malignant lines per arrival day and file group."""
     malignant = F.substring("value", 224, 1).isin(list(statuses))
