@@ -78,7 +78,10 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get(key, None)
+    try:
+        value = spark.sparkContext.getConf().get(key, None)
+    except (NotImplementedError, AttributeError):  # a remote session has no SparkContext
+        return None
     return value or None
 
 
@@ -97,7 +100,10 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, if any."""
     root = _conf(spark, CHECKPOINT_DIR_CONF)
     if root is None:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except (NotImplementedError, AttributeError):  # a remote session has no SparkContext
+            root = None
     return root.rstrip("/") if root else None
 
 
