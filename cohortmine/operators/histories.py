@@ -220,3 +220,41 @@ def spacing_summary(events: DataFrame, min_gap_months: int = 3, key: str = KEY)
     return (flagged.groupBy(key)
             .agg(F.sum("__c").cast("int").alias("n_events"),
                  F.bool_and("__ok").alias("spaced")))
+
+
+def gap_summary_per_entity(events: DataFrame, min_gap_months: int = 3,
+                           key: str = KEY) -> DataFrame:
+    """Per entity of two or more events: adjacent pairs by spacing outcome.
+
+    The same decomposition as ``spacing_summary``: events tied on (seq, year,
+    month) form ``c - 1`` pairs 0 months apart, and consecutive tie groups
+    form one pair each.  Columns: n_events, pairs, spaced_pairs,
+    unspaced_pairs, null_pairs (a missing year or month on either side).
+    The result is bounded per entity, unlike the per-pair flag arrays.
+    """
+    groups = events.groupBy(key, "seq", "year", "month").agg(F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first()
+                                         for c in ("seq", "year", "month")])
+    mi = month_index("year", "month")
+    prev = F.lag(mi).over(w)
+    first = F.row_number().over(w) == 1
+    inside = F.col("__c") - 1
+    step_null = ~first & (mi.isNull() | prev.isNull())
+    step_spaced = ~first & (F.abs(mi - prev) >= F.lit(min_gap_months))
+    step_unspaced = ~first & (F.abs(mi - prev) < F.lit(min_gap_months))
+    inside_null = F.when(mi.isNull(), inside).otherwise(F.lit(0))
+    inside_spaced = F.when(mi.isNotNull() & F.lit(min_gap_months <= 0), inside).otherwise(F.lit(0))
+    inside_unspaced = F.when(mi.isNotNull() & F.lit(min_gap_months > 0), inside).otherwise(F.lit(0))
+    flagged = groups.select(
+        key, "__c",
+        (inside_null + F.coalesce(step_null.cast("long"), F.lit(0))).alias("__null"),
+        (inside_spaced + F.coalesce(step_spaced.cast("long"), F.lit(0))).alias("__spaced"),
+        (inside_unspaced + F.coalesce(step_unspaced.cast("long"), F.lit(0))).alias("__unspaced"))
+    summary = flagged.groupBy(key).agg(
+        F.sum("__c").cast("int").alias("n_events"),
+        F.sum("__spaced").cast("bigint").alias("spaced_pairs"),
+        F.sum("__unspaced").cast("bigint").alias("unspaced_pairs"),
+        F.sum("__null").cast("bigint").alias("null_pairs"))
+    return (summary.filter(F.col("n_events") >= 2)
+            .select(key, "n_events", (F.col("n_events") - 1).cast("bigint").alias("pairs"),
+                    "spaced_pairs", "unspaced_pairs", "null_pairs"))

@@ -24,6 +24,7 @@ from cohortmine.operators.histories import (
     event_counts,
     first_events,
     gap_flags,
+    gap_summary_per_entity,
     history_fields,
     no_missing,
     sequence_summary,
@@ -250,3 +251,9 @@ def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max
 def run_cohort_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort size per release cut-off, with patients joining and leaving."""
     return cohort_by_release(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
+
+
+def run_history_gap_summary(spark: SparkSession, tables_dir: str,
+                            min_gap_months: int = 3) -> DataFrame:
+    """Per patient of two or more coded events: adjacent pairs by spacing outcome."""
+    return gap_summary_per_entity(_coded(spark, tables_dir), min_gap_months)

@@ -182,3 +182,37 @@ def test_cohort_ignores_row_order_and_partitioning(spark, odd_dir):
     assert sorted(map(tuple, build_cohort(shuffled, lookup).collect()), key=str) == base
     single = lines.coalesce(1)
     assert sorted(map(tuple, build_cohort(single, lookup).collect()), key=str) == base
+
+
+@SLOW
+@given(events=st.lists(event, min_size=1, max_size=30), min_gap=st.sampled_from([0, 3]))
+def test_gap_summary_matches_brute_force(spark, events, min_gap):
+    from cohortmine.operators.histories import gap_summary_per_entity
+
+    df = spark.createDataFrame(events, "entity_id string, seq int, category string, year int, "
+                                       "month int, measure int, segment string")
+    got = {r.entity_id: (r.n_events, r.pairs, r.spaced_pairs, r.unspaced_pairs, r.null_pairs)
+           for r in gap_summary_per_entity(df, min_gap).collect()}
+
+    def key(e):
+        return tuple((v is not None, v if v is not None else 0)
+                     for v in (e[1], e[3], e[4], e[2], e[5], e[6]))
+
+    want = {}
+    by_entity = {}
+    for e in events:
+        by_entity.setdefault(e[0], []).append(e)
+    for entity, evs in by_entity.items():
+        if len(evs) < 2:
+            continue
+        evs = sorted(evs, key=key)
+        spaced = unspaced = null = 0
+        for a, b in zip(evs, evs[1:]):
+            if None in (a[3], a[4], b[3], b[4]):
+                null += 1
+            elif abs((12 * b[3] + b[4]) - (12 * a[3] + a[4])) >= min_gap:
+                spaced += 1
+            else:
+                unspaced += 1
+        want[entity] = (len(evs), len(evs) - 1, spaced, unspaced, null)
+    assert got == want
