@@ -12,9 +12,9 @@ baskets, ``method="fpgrowth"`` runs MLlib's parallel FP-Growth instead, which
 returns the same itemsets.
 
 The empty subset is counted too: its frequency is ``N``.  The count table is
-therefore the only thing computed from the baskets; it is checkpointed once
-(a reliable checkpoint in the session's checkpoint folder, which survives
-lost executors) and thresholds, ``N`` and rules all read it.
+therefore the only thing computed from the baskets; it is written once as a
+Parquet table in the session's checkpoint folder (it survives lost
+executors), and thresholds, ``N`` and rules all read it.
 
 Rules.  For every frequent ``S`` of two or more items and every ``c`` in
 ``S``, the rule ``S - {c} -> {c}`` has confidence ``freq(S) / freq(S - {c})``;

@@ -112,7 +112,7 @@ def run_merge_event_deliveries(spark: SparkSession, tables_dir: str) -> DataFram
 
     The delivery is all keyed lines with their arrival time; ``merge_latest``
     is order-independent and idempotent, so the same job applies delivery by
-    delivery.  The merged rows are checkpointed before the table is replaced.
+    delivery.  The merged rows are materialised before the table is replaced.
     """
     delivery = events_with_arrival(registry_lines(spark, tables_dir))
     empty = delivery.limit(0)

@@ -203,7 +203,7 @@ def run_support_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def cohort_plain_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plain baskets of the registry cohort with each patient's sex, checkpointed.
+    """Plain baskets of the registry cohort with each patient's sex, materialised.
 
     The baskets are small next to the raw lines; later steps that use them
     twice read the checkpoint instead of rebuilding the cohort.
