@@ -129,8 +129,12 @@ def run_rule_slice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_mine_plain_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mine plain rules of the export and write the ten directional slices."""
-    rules = _freq_rules(spark, tables_dir)
+    """Mine plain rules of the export and write the ten directional slices.
+
+    The rules are materialised once, so the export and the returned rules
+    read the same table instead of joining the itemsets twice.
+    """
+    rules = cut_lineage(_freq_rules(spark, tables_dir), "plain-rules")
     directional = directional_rules(rules, PLAIN_FOCUS).withColumn(
         "slice", F.concat_ws("_", "focus", "side"))
     export_csv(directional, output_path(spark, "plain_rule_slices"), partition_by=["slice"])

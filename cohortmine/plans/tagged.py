@@ -23,7 +23,7 @@ from cohortmine.operators.rules import (
     tagged_family_rules,
 )
 from cohortmine.plans.cohort import build_cohort
-from cohortmine.session import output_path
+from cohortmine.session import cut_lineage, output_path
 from cohortmine.sources.csv import export_csv
 from cohortmine.sources.tables import registry_lines, site_codes
 
@@ -79,10 +79,11 @@ def run_limit_patterns(spark: SparkSession, tables_dir: str, n: int = 1363) -> D
 def run_mine_tagged_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mine tagged rules and write the five focus families, one folder each.
 
-    The families are one table with a ``focus`` column, written in a single
-    partitioned CSV job (arrays as JSON text).
+    The rules are materialised once; the families are one table with a
+    ``focus`` column, written in a single partitioned CSV job (arrays as JSON
+    text), and the returned rules read the same materialised table.
     """
-    rules = tagged_rules(spark, tables_dir).select(*RULE_COLUMNS)
+    rules = cut_lineage(tagged_rules(spark, tables_dir).select(*RULE_COLUMNS), "tagged-rules")
     families = tagged_family_rules(rules, TAGGED_FOCUS)
     export_csv(families, output_path(spark, "tagged_rule_families"), partition_by=["focus"])
     return rules
