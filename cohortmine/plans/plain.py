@@ -106,7 +106,8 @@ def run_directional_focus_rules(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_focus_rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All plain focus slices, pairwise by direction and higher-order, in one table."""
-    return focus_rule_table(_freq_rules(spark, tables_dir), PLAIN_FOCUS)
+    rules = cut_lineage(_freq_rules(spark, tables_dir), "plain-rules")
+    return focus_rule_table(rules, PLAIN_FOCUS)
 
 
 def directional_slice_names(focus: Sequence[str] = PLAIN_FOCUS) -> list[str]:
@@ -117,7 +118,7 @@ def directional_slice_names(focus: Sequence[str] = PLAIN_FOCUS) -> list[str]:
 def run_rule_slice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of itemsets, rules and each directional slice; empty slices as 0."""
     patterns = export_patterns(spark, tables_dir)
-    rules = patterns.rules().select(*FREQ_RULE_COLUMNS)
+    rules = cut_lineage(patterns.rules().select(*FREQ_RULE_COLUMNS), "plain-rules")
     directional = directional_rules(rules, PLAIN_FOCUS)
     per_slice = (directional.groupBy(F.concat_ws("_", "focus", "side").alias("slice"))
                  .agg(F.count(F.lit(1)).alias("n")))
