@@ -59,3 +59,15 @@ def test_dedupe_keeps_the_first_received_copy(spark):
                      F.to_timestamp("t").alias("received_at")))
     got = {r.value: (r.source_path, r.line_number, r.copies) for r in dedupe_lines(lines).collect()}
     assert got == {"x": ("a", 9, 3), "y": ("c", 4, 1)}
+
+
+def test_gap_summary_agrees_with_the_spacing_filter(spark, odd_dir):
+    from cohortmine.plans import histories
+
+    spaced = {r.entity_id: r.n_events
+              for r in histories.run_filter_spaced_histories(spark, odd_dir).collect()}
+    summary = histories.run_history_gap_summary(spark, odd_dir).collect()
+    clean = {r.entity_id: r.n_events for r in summary
+             if r.unspaced_pairs == 0 and r.null_pairs == 0}
+    assert clean == spaced
+    assert all(r.spaced_pairs + r.unspaced_pairs + r.null_pairs == r.pairs for r in summary)
