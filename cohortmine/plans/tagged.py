@@ -8,6 +8,7 @@ in time.  Rules are sliced into five focus-site families for export.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import tag_positions
 from cohortmine.operators.mining import (
@@ -87,3 +88,24 @@ def run_mine_tagged_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     families = tagged_family_rules(rules, TAGGED_FOCUS)
     export_csv(families, output_path(spark, "tagged_rule_families"), partition_by=["focus"])
     return rules
+
+
+def lift_by_position_pair(rules: DataFrame, sep: str = "_") -> DataFrame:
+    """Pairwise tagged rules summarised by (antecedent position, consequent position).
+
+    Positions are the trailing tags of the two items; per pair of positions:
+    the number of rules, their mean and largest lift and mean confidence.
+    """
+    pattern = f"{sep}([0-9]+)$"
+    pairwise = rules.filter(F.size("antecedent") == 1).select(
+        F.regexp_extract(F.get("antecedent", 0), pattern, 1).try_cast("int").alias("from_position"),
+        F.regexp_extract(F.get("consequent", 0), pattern, 1).try_cast("int").alias("to_position"),
+        "lift", "confidence")
+    return pairwise.groupBy("from_position", "to_position").agg(
+        F.count(F.lit(1)).alias("rules"), F.avg("lift").alias("mean_lift"),
+        F.max("lift").alias("max_lift"), F.avg("confidence").alias("mean_confidence"))
+
+
+def run_rule_lift_by_position_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly sites at one position predict sites at another, from tagged rules."""
+    return lift_by_position_pair(tagged_rules(spark, tables_dir))
