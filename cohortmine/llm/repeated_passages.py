@@ -9,7 +9,8 @@ it is built bucket by bucket, so no machine ever holds more than one bucket.
   content: each string of ``min_bytes`` bytes marks its 16-byte gram of smallest
   hash, so equal strings mark the same place, with one mark in about 18 bytes
   where a periodic cover needs one in four or five.
-* **Reduce.**  Marks whose gram occurs in no other document need no sorting.
+* **Reduce.**  Whole copies of an earlier text are settled by their hash, and marks
+  whose gram occurs in no other text need no sorting.
 * **Buckets.**  The suffixes around each remaining gram form a bucket.  One run
   of buckets at a time is sorted: by first and last machine word, and between
   them by the rank of the next sampled suffix.  Those ranks are computed first,
@@ -23,11 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmine.llm.repeats import distinct_documents, shared_items
 from cohortmine.llm.text_arrays import map_batches, mix, span_hashes, text_buffer, text_slices
+from cohortmine.session import cut_lineage
 
 MIN_BYTES = 50
 GRAM = 16
@@ -229,6 +231,25 @@ def _copied_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
             .mapInArrow(sort_buckets, "row_key long, start long, stop long"))
 
 
+def _row_key() -> Column:
+    """A number for each (doc_id, text): short for ordinary ids, so it packs well."""
+    packed = F.shiftleft("doc_id", 16) + F.pmod(F.xxhash64("text"), F.lit(1 << 16))
+    return F.when(F.abs("doc_id") < 1 << 46, packed).otherwise(F.xxhash64("doc_id", "text"))
+
+
+def _whole_copies(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Rows whose whole text an earlier document has, as spans (row_key, start, stop)."""
+    texts = docs.filter(F.octet_length("text") >= min_bytes).select(
+        "row_key", "doc_id", F.xxhash64("text").alias("x"),
+        F.crc32(F.col("text").cast("binary")).alias("y"),
+        F.octet_length("text").cast("long").alias("stop"))
+    first = (texts.groupBy("x", "y", "stop")
+             .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .filter("first < last").drop("last"))
+    return (texts.join(first, ["x", "y", "stop"]).filter("doc_id > first")
+            .select("row_key", F.lit(0).cast("long").alias("start"), "stop").distinct())
+
+
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Texts of ``docs (doc_id, text)`` without what documents of smaller id hold.
 
@@ -240,7 +261,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     """
     if min_bytes < GRAM + 2 * WORD:
         raise ValueError(f"min_bytes must be at least {GRAM + 2 * WORD}")
-    docs = distinct_documents(docs).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    docs = distinct_documents(docs).withColumn("row_key", _row_key())
+    copies = cut_lineage(_whole_copies(docs, min_bytes), "copies")
+    fresh = docs.join(copies, "row_key", "left_anti")
 
     def marks(data, offsets):
         starts, _, _, gram = marked_runs(data, offsets, min_bytes)
@@ -251,11 +274,14 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
         new[1:] = (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])
         return gram[new], text[new]
 
-    shared = (shared_items(docs.select(F.col("row_key").alias("doc_id"), "text"), marks)
+    shared = (shared_items(fresh.select(F.col("row_key").alias("doc_id"), "text"), marks)
               .groupBy(F.col("doc_id").alias("row_key"))
               .agg(F.collect_list("item").alias("items")))
-    spans = _copied_spans(_contexts(docs.join(shared, "row_key"), min_bytes), min_bytes)
-    spans = spans.groupBy("row_key").agg(
+    # Every join keeps all texts on its left side, so Spark shuffles them once for all.
+    marked = docs.join(shared, "row_key", "left").withColumn(
+        "items", F.coalesce("items", F.array().cast("array<long>")))
+    spans = _copied_spans(_contexts(marked, min_bytes), min_bytes)
+    spans = spans.union(copies).groupBy("row_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
     def strip(batch):
