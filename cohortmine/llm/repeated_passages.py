@@ -36,6 +36,8 @@ GRAM = 16
 WORD = 8
 # Suffixes sorted together take about this many bytes of context.
 BUCKET_BYTES = 4 << 20
+# Contexts of about this many bytes are compared before they are sent on.
+CONTEXT_BYTES = 48 << 20
 
 
 def words_at_every_byte(data: np.ndarray) -> np.ndarray:
@@ -73,6 +75,16 @@ def marked_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int
     return starts, np.flatnonzero(stops & inside), mark[starts], grams[mark[starts]]
 
 
+def pack_place(start: np.ndarray, strings: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """Start, number of strings and lead of a context as one number."""
+    return (start << 24) | (strings << 12) | lead
+
+
+def unpack_place(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers that ``pack_place`` joined."""
+    return place >> 24, (place >> 12) & 0xFFF, place & 0xFFF
+
+
 def _ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     """Rank of each pair of ranks among all pairs."""
     return np.unique((high << np.uint64(32)) | low, return_inverse=True)[1].astype(np.uint64)
@@ -137,50 +149,56 @@ def _contexts(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The text around each mark that other documents share.
 
     Equal contexts within a batch are settled there: all but those of the
-    smallest document are copies, so only that document's are sent on.
+    smallest document are copies, so only that document's are sent on.  ``place``
+    holds start, number of strings and lead of a context.
     """
 
+    def settled(parts: list[tuple[np.ndarray, ...]]) -> dict:
+        doc, key, gram, whole, place, length, data = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((doc, whole))
+        new = np.ones(len(order), bool)
+        new[1:] = whole[order][1:] != whole[order][:-1]
+        copy = np.empty(len(order), bool)
+        copy[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        bounds = np.concatenate([[0], np.cumsum(np.where(copy, 0, length))]).astype(np.int32)
+        return {"bucket": np.where(copy, mix(whole ^ key.view(np.uint64)), gram).view(np.int64),
+                "row_key": key, "doc_id": doc, "place": place,
+                "context": pa.Array.from_buffers(
+                    pa.binary(), len(doc), [None, pa.py_buffer(bounds),
+                                            pa.py_buffer(data[~np.repeat(copy, length)])])}
+
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         keys = batch.column("row_key").to_numpy()
         ids = batch.column("doc_id").to_numpy()
-        shared = batch.column("items")
+        parts, size = [], 0
         for first, end, data, offsets in text_slices(batch.column("text")):
+            lists = batch.column("items").slice(first, end - first)
+            items = lists.flatten().to_numpy().view(np.uint64)
+            if not len(items):
+                continue
             starts, stops, mark, gram = marked_runs(data, offsets, min_bytes)
             text = np.searchsorted(offsets, starts, side="right") - 1
-            lists = shared.slice(first, end - first)
-            items = lists.flatten().to_numpy().view(np.uint64)
             holder = np.repeat(np.arange(end - first), lists.value_lengths().to_numpy())
             keep = np.isin(gram ^ mix(text.astype(np.uint64)),
                            items ^ mix(holder.astype(np.uint64)))
             starts, stops, mark, gram, text = (
                 x[keep] for x in (starts, stops, mark, gram, text))
-            if not len(starts):
-                continue
-            ends = stops + min_bytes
-            doc = ids[first + text]
-            whole = span_hashes(data, starts, ends) + mix((mark - starts).astype(np.uint64))
-            order = np.lexsort((doc, whole))
-            new = np.ones(len(order), bool)
-            new[1:] = whole[order][1:] != whole[order][:-1]
-            smallest = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-            copy = np.empty(len(order), bool)
-            copy[order] = doc[order] > smallest
-            spread = mix(whole ^ keys[first + text].view(np.uint64))
-            length = np.where(copy, 0, ends - starts)
-            bounds = np.concatenate([[0], np.cumsum(length)])
-            flat = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], length)
-            yield {"bucket": np.where(copy, spread, gram).view(np.int64),
-                   "row_key": keys[first + text], "doc_id": doc,
-                   "start": (starts - offsets[text]).astype(np.int64),
-                   "strings": (stops - starts + 1).astype(np.int32),
-                   "lead": (mark - starts).astype(np.int32),
-                   "context": pa.Array.from_buffers(
-                       pa.binary(), len(starts),
-                       [None, pa.py_buffer(bounds.astype(np.int32)),
-                        pa.py_buffer(data[flat])])}
-
-    return map_batches(docs, cut, "bucket long, row_key long, doc_id long, start long, "
-                                  "strings int, lead int, context binary")
+            lead, length = mark - starts, stops + min_bytes - starts
+            whole = span_hashes(data, starts, starts + length) + mix(lead.astype(np.uint64))
+            place = pack_place(starts - offsets[text], stops - starts + 1, lead)
+            flat = np.arange(length.sum()) + np.repeat(
+                starts - (np.cumsum(length) - length), length)
+            parts.append((ids[first + text], keys[first + text], gram, whole, place, length,
+                          data[flat]))
+            size += len(flat)
+            if size >= CONTEXT_BYTES:
+                yield settled(parts)
+                parts, size = [], 0
+        if parts:
+            yield settled(parts)
+
+    return map_batches(docs, cut,
+                       "bucket long, row_key long, doc_id long, place long, context binary")
 
 
 def _copied_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
@@ -189,8 +207,8 @@ def _copied_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
 
     def settle(table: pa.Table):
         table = table.sort_by("doc_id")
-        key, doc, start, strings, lead = (
-            table.column(n).to_numpy() for n in ("row_key", "doc_id", "start", "strings", "lead"))
+        key, doc, place = (table.column(n).to_numpy() for n in ("row_key", "doc_id", "place"))
+        start, strings, lead = unpack_place(place)
         data, bounds = text_buffer(table.column("context"))
         data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
         copy = np.diff(bounds) == 0
@@ -259,8 +277,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     ``min_bytes`` stay whole; rows with one doc_id do not remove each other's
     passages; rows without a doc_id are left out and other columns are ignored.
     """
-    if min_bytes < GRAM + 2 * WORD:
-        raise ValueError(f"min_bytes must be at least {GRAM + 2 * WORD}")
+    if not GRAM + 2 * WORD <= min_bytes < 1 << 12:
+        raise ValueError(f"min_bytes must lie between {GRAM + 2 * WORD} and {(1 << 12) - 1}")
     docs = distinct_documents(docs).withColumn("row_key", _row_key())
     copies = cut_lineage(_whole_copies(docs, min_bytes), "copies")
     fresh = docs.join(copies, "row_key", "left_anti")
