@@ -62,10 +62,23 @@ def min_count(min_support: float, n: Column) -> Column:
     return F.ceil(F.lit(float(min_support)).cast("double") * n.cast("double"))
 
 
+# Larger baskets have over a million subsets each.
+MOST_ENUMERATED = 20
+
+
+def subset_masks(items: Column, first: int, advice: str) -> Column:
+    """Bit masks of the subsets of an array, from ``first``; fails on arrays too long for it."""
+    size = F.size(items)
+    return F.when(size > MOST_ENUMERATED, F.raise_error(F.concat(
+        size.cast("string"), F.lit(f" items have too many subsets to count: {advice}")))).otherwise(
+        F.sequence(F.lit(first), F.call_function(
+            "shiftleft", F.lit(1), F.least(size, F.lit(MOST_ENUMERATED))) - 1))
+
+
 def all_subsets(basket: Column | str = "basket") -> Column:
     """Every subset of a sorted basket, the empty one included, in sorted order."""
     b = F.col(basket) if isinstance(basket, str) else basket
-    masks = F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size(b)) - 1)
+    masks = subset_masks(b, 0, 'mine wide baskets with method="fpgrowth"')
     return F.transform(
         masks,
         lambda m: F.filter(

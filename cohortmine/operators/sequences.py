@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import month_index
-from cohortmine.operators.mining import DEFAULT_MIN_SUPPORT, min_count
+from cohortmine.operators.mining import DEFAULT_MIN_SUPPORT, min_count, subset_masks
 
 
 def ordered_subsequences(items: Column | str) -> Column:
@@ -24,7 +24,7 @@ def ordered_subsequences(items: Column | str) -> Column:
     once and ``[Bladder, Bladder]`` once.
     """
     arr = F.col(items) if isinstance(items, str) else items
-    masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.size(arr)) - 1)
+    masks = subset_masks(arr, 1, "limit the length of the histories first")
     subs = F.transform(
         masks,
         lambda m: F.filter(

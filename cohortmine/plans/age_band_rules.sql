@@ -1,6 +1,6 @@
 -- Plain cohort rules mined separately per ten-year band of the first age.
 WITH baskets AS (
-    SELECT CAST(floor(measures[1] / 10) * 10 AS INTEGER) AS age_band,
+    SELECT CAST(floor(nullif(measures[1], 999) / 10) * 10 AS INTEGER) AS age_band,
            list_sort(list_distinct(categories)) AS items
     FROM ({build_cohort}) c
 ), n AS (SELECT age_band, count(*) AS n FROM baskets GROUP BY age_band),

@@ -149,7 +149,7 @@ def cohort_funnel(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len
         F.count(F.when(n.between(min_len, max_len), 1)).alias("length_ok"),
         F.count(F.when(in_cohort, 1)).alias("cohort"),
         *[F.count(F.when(in_cohort & (n == k), 1)).alias(f"cohort_len_{k}")
-          for k in range(2, 5)])
+          for k in range(min_len, max_len + 1)])
 
     def long(df: DataFrame) -> DataFrame:
         return df.select(F.explode(F.map_from_arrays(
@@ -157,7 +157,9 @@ def cohort_funnel(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len
             F.array(*[F.col(c).cast("bigint") for c in df.columns]))).alias("stage", "n"))
 
     stages = long(raw).unionByName(long(events)).unionByName(long(hist))
-    return slice_counts(lines.sparkSession, FUNNEL_STAGES, stages, name="stage", value="n")
+    names = [s for s in FUNNEL_STAGES if not s.startswith("cohort_len_")]
+    names += [f"cohort_len_{k}" for k in range(min_len, max_len + 1)]
+    return slice_counts(lines.sparkSession, names, stages, name="stage", value="n")
 
 
 def run_cohort_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,12 +188,13 @@ def gap_sweep(events: DataFrame, gaps: Sequence[int] = tuple(range(13)),
     passed = per_entity.select("n_events", F.explode(thresholds).alias("min_gap_months"))
     counts = passed.groupBy("min_gap_months").agg(
         F.count(F.lit(1)).alias("entities"),
-        *[F.count(F.when(F.col("n_events") == k, 1)).alias(f"len_{k}") for k in range(2, 5)])
+        *[F.count(F.when(F.col("n_events") == k, 1)).alias(f"len_{k}") for k in range(min_len, max_len + 1)])
+    lengths = [f"len_{k}" for k in range(min_len, max_len + 1)]
     listed = events.sparkSession.createDataFrame([(int(g),) for g in gaps], "min_gap_months int")
     out = listed.join(counts, "min_gap_months", "left")
     return out.select("min_gap_months",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ("entities", "len_2", "len_3", "len_4")])
+                        for c in ("entities", *lengths)])
 
 
 def run_gap_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,6 +215,9 @@ def release_cohorts(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_l
     events = coded_events(lines, lookup).withColumn("__release", release_number())
     lo = events.select(F.min("__release")).scalar()
     hi = events.select(F.max("__release")).scalar()
+    # Lines of files outside any release count from the first one on.
+    lo, hi = F.coalesce(lo, F.lit(1)), F.coalesce(hi, F.lit(1))
+    events = events.withColumn("__release", F.coalesce("__release", lo))
     cut = (events.withColumn("release", F.explode(F.sequence("__release", hi)))
            .drop("__release"))
     limited = collect_histories(first_events(cut, max_len + 1, ["release", KEY])
@@ -232,7 +238,7 @@ def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max
     kept, lo, hi = release_cohorts(lines, lookup, min_len, max_len, min_gap_months)
     sizes = kept.groupBy("release").agg(
         F.count(F.lit(1)).alias("entities"),
-        *[F.count(F.when(F.col("n_events") == k, 1)).alias(f"len_{k}") for k in range(2, 5)])
+        *[F.count(F.when(F.col("n_events") == k, 1)).alias(f"len_{k}") for k in range(min_len, max_len + 1)])
     member = kept.groupBy(KEY).agg(F.collect_set("release").alias("__in"))
     moves = (member.select(F.explode(F.sequence(lo, hi)).alias("release"), "__in")
              .select("release",
@@ -241,11 +247,12 @@ def cohort_by_release(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max
              .groupBy("release").agg(
                  F.count(F.when(F.col("__now") & ~F.col("__before"), 1)).alias("joined"),
                  F.count(F.when(~F.col("__now") & F.col("__before"), 1)).alias("left")))
+    lengths = [f"len_{k}" for k in range(min_len, max_len + 1)]
     releases = lines.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("release"))
     out = releases.join(sizes, "release", "left").join(moves, "release", "left")
     return out.select(F.col("release").cast("int"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                        for c in ("entities", "len_2", "len_3", "len_4", "joined", "left")])
+                        for c in ("entities", *lengths, "joined", "left")])
 
 
 def run_cohort_by_release(spark: SparkSession, tables_dir: str) -> DataFrame:

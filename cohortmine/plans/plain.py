@@ -41,7 +41,7 @@ from cohortmine.plans.histories import release_cohorts
 from cohortmine.plans.profiles import export_baskets
 from cohortmine.plans.tagged import tagged_baskets, tagged_rules
 from cohortmine.session import cut_lineage, output_path
-from cohortmine.sources.csv import export_csv
+from cohortmine.sources.csv import CSV_FORMAT, export_csv
 from cohortmine.sources.tables import cohort_export, registry_lines, site_codes
 
 FREQ_RULE_COLUMNS = ("antecedent", "consequent", "confidence", "frequency")
@@ -138,7 +138,8 @@ def run_mine_plain_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = cut_lineage(_freq_rules(spark, tables_dir), "plain-rules")
     directional = directional_rules(rules, PLAIN_FOCUS).withColumn(
         "slice", F.concat_ws("_", "focus", "side"))
-    export_csv(directional, output_path(spark, "plain_rule_slices"), partition_by=["slice"])
+    export_csv(directional, output_path(spark, "plain_rule_slices"), partition_by=["slice"],
+               slices=directional_slice_names())
     return rules
 
 
@@ -157,11 +158,12 @@ def run_export_rule_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     families = families.withColumn("slice", F.concat(F.lit("family_"), F.col("focus")))
     directional = directional_rules(_freq_rules(spark, tables_dir), PLAIN_FOCUS).withColumn(
         "slice", F.concat_ws("_", "focus", "side"))
-    export_csv(families, path, partition_by=["slice"])
-    export_csv(directional, path, partition_by=["slice"], mode="append")
-    written = spark.read.option("header", True).csv(path)
-    counts = written.groupBy("slice").agg(F.count(F.lit(1)).alias("rows"))
     names = [f"family_{f}" for f in TAGGED_FOCUS] + directional_slice_names()
+    export_csv(families, path, partition_by=["slice"], slices=names[:len(TAGGED_FOCUS)])
+    export_csv(directional, path, partition_by=["slice"], mode="append",
+               slices=names[len(TAGGED_FOCUS):])
+    written = spark.read.options(**CSV_FORMAT).csv(path)
+    counts = written.groupBy("slice").agg(F.count(F.lit(1)).alias("rows"))
     return slice_counts(spark, names, counts, value="rows")
 
 
@@ -267,13 +269,17 @@ def run_site_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_rule_contrast(rules: DataFrame, segment_a: str = "1",
                           segment_b: str = "2") -> DataFrame:
-    """Rules mined in both of two segments, with each confidence and the difference."""
+    """Rules mined in either of two segments, with each confidence and the difference.
+
+    A rule that one segment lacks has NULL confidence and frequency there.
+    """
     def side(seg: str, tag: str) -> DataFrame:
         return (rules.filter(F.col("segment") == seg)
                 .select("antecedent", "consequent",
                         F.col("confidence").alias(f"confidence_{tag}"),
                         F.col("frequency").alias(f"frequency_{tag}")))
-    both = side(segment_a, "a").join(side(segment_b, "b"), ["antecedent", "consequent"])
+    both = side(segment_a, "a").join(side(segment_b, "b"), ["antecedent", "consequent"],
+                                   "full_outer")
     return both.select(
         "antecedent", "consequent",
         F.lit(segment_a).alias("segment_a"), F.lit(segment_b).alias("segment_b"),
@@ -282,7 +288,7 @@ def segment_rule_contrast(rules: DataFrame, segment_a: str = "1",
 
 
 def run_segment_rule_contrast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plain cohort rules found for both sexes (1 and 2), side by side."""
+    """Plain cohort rules of sexes 1 and 2, side by side."""
     return segment_rule_contrast(run_rules_by_segment(spark, tables_dir))
 
 
@@ -318,9 +324,14 @@ def run_rule_changes_by_release(spark: SparkSession, tables_dir: str) -> DataFra
                                    site_codes(spark, tables_dir))
 
 
+# Age that stands for an unknown one in registry records.
+UNKNOWN_AGE = 999
+
+
 def age_band(measure: F.Column, width: int = 10) -> F.Column:
-    """Lower bound of the ``width``-year band holding an age; NULL stays NULL."""
-    return (F.floor(measure / F.lit(width)) * F.lit(width)).cast("int")
+    """Lower bound of the ``width``-year band holding an age; NULL if it is unknown."""
+    known = F.when(measure != UNKNOWN_AGE, measure)
+    return (F.floor(known / F.lit(width)) * F.lit(width)).cast("int")
 
 
 def run_age_band_rules(spark: SparkSession, tables_dir: str, width: int = 10) -> DataFrame:

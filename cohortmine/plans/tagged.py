@@ -86,7 +86,8 @@ def run_mine_tagged_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rules = cut_lineage(tagged_rules(spark, tables_dir).select(*RULE_COLUMNS), "tagged-rules")
     families = tagged_family_rules(rules, TAGGED_FOCUS)
-    export_csv(families, output_path(spark, "tagged_rule_families"), partition_by=["focus"])
+    export_csv(families, output_path(spark, "tagged_rule_families"), partition_by=["focus"],
+               slices=TAGGED_FOCUS)
     return rules
 
 

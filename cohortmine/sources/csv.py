@@ -16,9 +16,13 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from cohortmine.sources.tables import type_cohort_export
 
 
+# A quote inside a cell is doubled, as standard CSV readers expect.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"'}
+
+
 def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Header CSV lookup; with no schema the types are inferred."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**CSV_FORMAT)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -29,13 +33,13 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | N
 
 def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
     """Folder of header CSVs of the wide cohort, every column as text, typed."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.options(**CSV_FORMAT).option("inferSchema", False).csv(path)
     return type_cohort_export(df)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Header CSV files under ``path`` with an explicit schema, blanks kept."""
-    return (spark.read.option("header", True).schema(schema)
+    return (spark.read.options(**CSV_FORMAT).schema(schema)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
@@ -53,17 +57,24 @@ def json_arrays(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-               mode: str = "overwrite") -> None:
+               mode: str = "overwrite", slices: Sequence[str] = ()) -> None:
     """Write ``df`` as header CSV files under ``path``, replacing earlier output.
 
     Arrays become JSON text; an empty cell stands for NULL (an empty string
     reads back as NULL too).  Leading and trailing blanks are kept (Spark's
     CSV writer trims them unless told not to).  With ``partition_by`` each
-    value gets its own sub-folder in a single write job.
+    value gets its own sub-folder in a single write job; those of ``slices``
+    that have no rows get a file with the header alone.
     """
-    writer = (json_arrays(df).write.mode(mode).option("header", True)
+    writer = (json_arrays(df).write.mode(mode).options(**CSV_FORMAT)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+    if slices:
+        name, = partition_by
+        filled = {row[0] for row in df.select(name).distinct().collect()}
+        for empty in sorted(set(slices) - filled):
+            (json_arrays(df).drop(name).limit(0).write.mode("overwrite").options(**CSV_FORMAT)
+             .csv(f"{path}/{name}={empty}"))

@@ -184,7 +184,9 @@ class CohortUpkeep:
     def _state(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
         try:
             state = spark.read.parquet(self.state_dir)
-        except AnalysisException:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise  # state that cannot be read is not the same as none
             return None
         return state.filter(F.col("bucket").isin(buckets))
 
