@@ -113,6 +113,11 @@ def run_profile_export_levels(spark: SparkSession, tables_dir: str) -> DataFrame
         F.avg("measure").alias("mean"), F.stddev_samp("measure").alias("stddev"))
 
 
+def run_export_counts_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tumours of the wide export per level, site and sex, levels 3 and 4 pooled."""
+    return count_by_segment(unpivot_levels(cohort_export(spark, tables_dir)))
+
+
 def run_unpivot_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide export as one row per patient and level, tags stripped."""
     return unpivot_levels(cohort_export(spark, tables_dir))

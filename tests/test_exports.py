@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from cohortmine.operators.mining import itemset_counts
 from cohortmine.operators.sequences import sequential_patterns
-from cohortmine.plans import plain, tagged
+from cohortmine.plans import plain, profiles, tagged
 from cohortmine.session import output_path
 
 
@@ -75,3 +75,18 @@ def test_unknown_ages_share_one_band(spark):
     ages = spark.createDataFrame([(61,), (999,), (None,)], "age int")
     bands = [r[0] for r in ages.select(plain.age_band(ages["age"])).collect()]
     assert bands == [60, None, None]
+
+
+def test_export_counts_pool_late_levels_by_sex(spark, scratch):
+    rows = [("1", "1", "Lung_1", "Colon_2", "Lung_3", "Lung_4"),
+            ("2", "2", "Lung_1", "Colon_2", None, None),
+            ("3", None, "Lung", " Colon_2", None, "Lung_4")]
+    levels = [f"Level_{k} string" for k in range(1, 5)]
+    table = spark.createDataFrame(rows, ", ".join(["Patient_ID string", "Sex string", *levels]))
+    table = table.selectExpr("*", *(f"'60' AS Age_{k}" for k in range(1, 5)))
+    folder = f"{scratch}/segment-counts"
+    table.write.parquet(f"{folder}/cohort_export.parquet")
+    found = {tuple(r) for r in profiles.run_export_counts_by_segment(spark, folder).collect()}
+    assert found == {(1, "Lung", "1", 1), (1, "Lung", "2", 1), (1, "Lung", None, 1),
+                     (2, "Colon", "1", 1), (2, "Colon", "2", 1), (2, " Colon", None, 1),
+                     (3, "Lung", "1", 2), (3, "Lung", None, 1)}
