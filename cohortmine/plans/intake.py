@@ -174,10 +174,11 @@ def late_arrivals(lines: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per file: lines, lines landing more than ``late_after_days`` after the file's
     first line, and the largest delay in whole days.
 
-    The file's first arrival is a per-file minimum joined back on the path;
-    adaptive execution splits a file that holds a large share of all lines.
+    The first arrivals, one row per file, are written before the join, so Spark
+    knows their real size and broadcasts them instead of shuffling every line.
     """
-    first = lines.groupBy("source_path").agg(F.min("received_at").alias("__first"))
+    first = cut_lineage(
+        lines.groupBy("source_path").agg(F.min("received_at").alias("__first")), "arrivals")
     delay = (F.unix_micros("received_at") - F.unix_micros("__first"))
     days = F.floor(delay / F.lit(86_400_000_000)).cast("int")
     joined = lines.join(first, "source_path").select(
