@@ -1,8 +1,6 @@
 """Column expressions used inside the table operators."""
 
 from cohortmine.functions.columns import (
-    basket_size,
-    canonical_itemset,
     distinct_basket,
     file_group,
     fractional_year,
@@ -16,8 +14,6 @@ from cohortmine.functions.columns import (
 )
 
 __all__ = [
-    "basket_size",
-    "canonical_itemset",
     "distinct_basket",
     "file_group",
     "fractional_year",

@@ -78,16 +78,6 @@ def distinct_basket(items: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(_col(items))))
 
 
-def basket_size(items: Column | str) -> Column:
-    """Number of items of a basket, history or antecedent."""
-    return F.size(_col(items))
-
-
-def canonical_itemset(items: Column | str, asc: bool = True) -> Column:
-    """Sorted copy, so that equal sets compare equal as arrays."""
-    return F.sort_array(_col(items), asc=asc)
-
-
 def file_group(path: Column | str = "source_path") -> Column:
     """Site group of a registry file: its last path component without ``.TXT``."""
     return F.regexp_replace(F.substring_index(_col(path), "/", -1), r"\.TXT$", "")

@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmine.sources.registry import MALIGNANT_STATUSES, RECORD_LAYOUT
+from cohortmine.sources.registry import RECORD_LAYOUT
 
-# Checks of ``validate_lines`` and the reason each one reports.
+# Characters that a line needs to hold every field.
 FULL_RECORD_LENGTH = 234
 
 
@@ -50,9 +50,8 @@ def unmatched_codes(events: DataFrame, lookup: DataFrame, code: str = "code",
                  F.countDistinct(key).alias("entities")))
 
 
-def validate_lines(lines: DataFrame, lookup: DataFrame, value: str = "value",
-                   keep: Sequence[str] = ("source_path", "line_number")) -> DataFrame:
-    """One row per (line, failed check) with a ``reason``; passing lines give none.
+def check_lines(lines: DataFrame, lookup: DataFrame, value: str = "value") -> DataFrame:
+    """Every line with ``reasons``, the checks that it fails; empty for a clean line.
 
     Checks are independent: ``short`` (under 234 characters), ``blank_id``,
     ``bad_id`` (not 8 digits and not blank), ``bad_number`` (a numeric field
@@ -87,8 +86,7 @@ def validate_lines(lines: DataFrame, lookup: DataFrame, value: str = "value",
         F.when(F.col("__code").isNotNull() & F.col("__lookup_code").isNull(),
                F.lit("unknown_code")),
     )
-    return (checked
-            .select(*keep, F.explode(F.array_compact(reasons)).alias("reason")))
+    return checked.select(*lines.columns, F.array_compact(reasons).alias("reasons"))
 
 
 def dedupe_lines(lines: DataFrame, value: str = "value",
@@ -111,35 +109,25 @@ def merge_latest(current: DataFrame, delivery: DataFrame,
                  blank_key: str = " " * 8) -> DataFrame:
     """Upsert ``delivery`` into ``current``: per key the latest row survives.
 
-    Rows whose ``entity_id`` is blank or whose ``seq`` is NULL have no key and
-    pass through; a keyless row already present in ``current`` is not added
-    again (multiset difference), so merging a delivery twice changes nothing.
-    The latest keyed row is ``max_by`` over a struct of the arrival order, a
-    bounded aggregate, and the result does not depend on the order in which
-    deliveries are merged.
+    Rows whose ``entity_id`` is blank or whose ``seq`` is NULL have no such key.
+    They never replace each other: each is identified by its file and line number
+    (without a line number, by everything but its arrival time) and kept once,
+    however often it is delivered.  The result does not depend on how rows are
+    split into deliveries, nor on the order or repetition of those.
+
+    One grouping serves both kinds; blank ids spread over their files and lines.
     """
     cols = current.columns
-    delivery = delivery.select(*cols)
-    has_key = F.lit(True)
+    keyed = F.lit(True)
     for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
+        keyed = keyed & F.col(k).isNotNull()
     if "entity_id" in keys:
-        has_key = has_key & (F.col("entity_id") != F.lit(blank_key))
-    keyed = current.filter(has_key).unionByName(delivery.filter(has_key))
-    latest = (keyed.groupBy(*keys)
-              .agg(F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("__row"))
-              .select("__row.*"))
-    current_loose = current.filter(~has_key)
-    new_loose = delivery.filter(~has_key).exceptAll(current_loose)
-    return latest.select(*cols).unionByName(current_loose).unionByName(new_loose)
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, per key, the row that is greatest in ``order`` (window form)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return rows.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
-
-
-def malignant_only(events: DataFrame, statuses: Sequence[str] = MALIGNANT_STATUSES) -> DataFrame:
-    """Events whose status is one of the malignant codes."""
-    return events.filter(F.col("status").isin(list(statuses)))
+        keyed = keyed & (F.col("entity_id") != F.lit(blank_key))
+    numbered = F.col("line_number").isNotNull()
+    content = F.struct(*[c for c in cols if c != "received_at"])
+    identity = [F.when(keyed, F.col(k)).alias(f"__{k}") for k in keys] + [
+        F.when(~keyed & numbered, F.struct("source_path", "line_number")).alias("__line"),
+        F.when(~keyed & ~numbered, content).alias("__content")]
+    return (current.unionByName(delivery.select(*cols)).groupBy(*identity)
+            .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("__row"))
+            .select("__row.*"))

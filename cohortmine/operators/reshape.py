@@ -94,27 +94,3 @@ def widen_events(first: DataFrame, width: int = 4, key: str = KEY,
         for col, name in fields:
             cells.append(F.max(F.when(F.col("position") == i, F.col(col))).alias(f"{name}_{i}"))
     return first.groupBy(key).agg(*cells)
-
-
-def project_columns(df: DataFrame, mapping: dict[str, str] | Sequence[str]) -> DataFrame:
-    """Keep, drop and rename columns in one projection.
-
-    ``mapping`` is either a list of columns to keep or ``{old: new}``; columns
-    not named are dropped.
-    """
-    if isinstance(mapping, dict):
-        return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-    return df.select(*mapping)
-
-
-def drop_absent_levels(levels: DataFrame, category: str = "category") -> DataFrame:
-    """Drop level rows without a category; a missing measure keeps its row."""
-    return levels.dropna(subset=[category])
-
-
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Union by column name that keeps duplicates (UNION ALL)."""
-    first, *rest = frames
-    for frame in rest:
-        first = first.unionByName(frame)
-    return first

@@ -7,15 +7,17 @@ return it read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import file_group, fractional_year, release_number
 from cohortmine.operators.records import (
+    check_lines,
     dedupe_lines,
     merge_latest,
     unmatched_codes,
-    validate_lines,
 )
 from cohortmine.plans.cohort import EVENT_COLUMNS, registry_events
 from cohortmine.session import cut_lineage, output_path
@@ -28,7 +30,7 @@ from cohortmine.sources.registry import (
     lines_to_events,
 )
 from cohortmine.sources.tables import cohort_export, registry_lines, site_codes
-from cohortmine.sources.tables_io import write_table
+from cohortmine.sources.tables_io import add_version, latest_version, write_table
 
 BLANK_ID = " " * 8
 BYTE_ORDER_MARK = "\ufeff"
@@ -89,16 +91,15 @@ def run_validate_registry_lines(spark: SparkSession, tables_dir: str) -> DataFra
     """Route failing lines with reasons to a quarantine table; pass clean lines on.
 
     Writes ``quarantine`` (source_path, line_number, reason) and
-    ``validated_lines`` (the lines without failures, unchanged).
+    ``validated_lines`` (the lines without failures, unchanged).  Each line is
+    judged by its own text, so lines need no number to be told apart.
     """
     lines = registry_lines(spark, tables_dir)
-    lookup = site_codes(spark, tables_dir)
-    failures = validate_lines(lines, lookup)
-    quarantine = write_table(failures, output_path(spark, "quarantine"))
-    failed = quarantine.select("source_path", "line_number").distinct()
-    clean = lines.join(failed, ["source_path", "line_number"], "left_anti")
+    checked = check_lines(lines, site_codes(spark, tables_dir))
+    clean = checked.filter(F.size("reasons") == 0).select(lines.columns)
     write_table(clean, output_path(spark, "validated_lines"))
-    return quarantine
+    failures = checked.select("source_path", "line_number", F.explode("reasons").alias("reason"))
+    return write_table(failures, output_path(spark, "quarantine"))
 
 
 def run_dedupe_registry_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,16 +109,30 @@ def run_dedupe_registry_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_merge_event_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every delivered event into a fresh events table by (entity_id, seq).
+    """Merge the delivery in ``tables_dir`` into its stored events table.
 
-    The delivery is all keyed lines with their arrival time; ``merge_latest``
-    is order-independent and idempotent, so the same job applies delivery by
-    delivery.  The merged rows are materialised before the table is replaced.
+    The delivery is all keyed lines with their arrival time.  Each registry folder
+    has one events table, which later deliveries to that folder update.
     """
     delivery = events_with_arrival(registry_lines(spark, tables_dir))
-    empty = delivery.limit(0)
-    merged = cut_lineage(merge_latest(empty, delivery))
-    return write_table(merged, output_path(spark, "merged_events"))
+    return merge_delivery(delivery, events_table_path(spark, tables_dir))
+
+
+def events_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the merged events of a registry folder are stored."""
+    registry = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, f"merged_events/{registry}")
+
+
+def merge_delivery(delivery: DataFrame, table: str) -> DataFrame:
+    """Upsert ``delivery`` into the events table at ``table`` and return the new state.
+
+    The result becomes a new version of the table, so a merge that fails midway leaves
+    the last version whole.
+    """
+    stored = latest_version(delivery.sparkSession, table)
+    current = delivery.limit(0) if stored is None else stored
+    return add_version(merge_latest(current, delivery), table)
 
 
 def events_with_arrival(lines: DataFrame) -> DataFrame:
@@ -149,15 +164,12 @@ def cross_release_repeats(lines: DataFrame) -> DataFrame:
 
     Per file group: ``records`` distinct full records, ``repeated`` those found
     in files of two or more releases, and ``release_copies`` the releases
-    beyond the first that hold them.  Distinct (group, record, release)
-    triples are aggregated before the shuffle, so a record copied many times
-    costs one row per release.
+    beyond the first that hold them.  One shuffle on (group, record): the set of
+    a record's releases is gathered within each task before it is sent.
     """
     full = lines.filter(F.length("value") >= FULL_RECORD_LENGTH)
-    triples = full.select(file_group().alias("file_group"), "value",
-                          release_number().alias("release")).distinct()
-    per_record = triples.groupBy("file_group", "value").agg(
-        F.count("release").alias("__releases"))
+    per_record = full.groupBy(file_group().alias("file_group"), "value").agg(
+        F.size(F.collect_set(release_number())).alias("__releases"))
     return per_record.groupBy("file_group").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("__releases") >= 2, 1)).alias("repeated"),

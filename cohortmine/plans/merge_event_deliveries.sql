@@ -1,4 +1,4 @@
--- Keyed events reduced to the latest delivery per (entity_id, seq); keyless rows pass.
+-- Keyed events reduced to the latest delivery per (entity_id, seq); each keyless line is kept once.
 WITH ev AS (
     SELECT * FROM ({registry_events_arrival}) e
 ), ranked AS (
@@ -11,4 +11,7 @@ SELECT entity_id, segment, measure, seq, month, year, status, code, attribute,
 UNION ALL
 SELECT entity_id, segment, measure, seq, month, year, status, code, attribute,
        source_path, line_number, received_at
-FROM ev WHERE entity_id = '        ' OR seq IS NULL
+FROM (SELECT *, row_number() OVER (PARTITION BY source_path, line_number
+                                   ORDER BY received_at DESC) AS copy
+      FROM ev WHERE entity_id = '        ' OR seq IS NULL)
+WHERE copy = 1

@@ -231,20 +231,17 @@ def run_rules_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_predict_next_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites suggested for each cohort patient by rules that apply to the basket.
 
-    Each basket's non-empty subsets are joined to rule antecedents (an
-    equi-join on the array key), so no basket is compared with every rule.
+    Each basket's subsets are joined to rule antecedents (an equi-join on the array
+    key), with one row per antecedent that lists all its consequents.
     """
     baskets = cohort_plain_baskets(spark, tables_dir).select("entity_id", "items")
-    rules = mine_patterns(baskets).rules().select("antecedent", "consequent")
-    subsets = (baskets.select("entity_id", "items", F.explode(all_subsets("items")).alias("antecedent"))
-               .filter(F.size("antecedent") > 0))
-    hits = (subsets.join(rules, "antecedent")
-            .filter(~F.array_contains("items", F.get("consequent", 0))))
-    predicted = hits.groupBy("entity_id").agg(
-        F.sort_array(F.collect_set(F.get("consequent", 0))).alias("predicted"))
-    out = baskets.join(predicted, "entity_id", "left")
-    return out.select("entity_id", "items",
-                      F.coalesce("predicted", F.array().cast("array<string>")).alias("predicted"))
+    rules = (mine_patterns(baskets).rules().groupBy("antecedent")
+             .agg(F.collect_set(F.get("consequent", 0)).alias("consequents")))
+    subsets = baskets.select("entity_id", "items",
+                             F.explode(all_subsets("items")).alias("antecedent"))
+    suggested = F.flatten(F.collect_list("consequents"))
+    return (subsets.join(rules, "antecedent", "left").groupBy("entity_id", "items")
+            .agg(F.sort_array(F.array_except(suggested, "items")).alias("predicted")))
 
 
 def run_site_pair_lift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,19 +107,58 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root.rstrip("/") if root else None
 
 
-def checkpoint_path(spark: SparkSession, name: str) -> str:
-    """Checkpoint location for the named stream, under the shared folder.
+def _runs_on_one_machine(spark: SparkSession) -> bool:
+    try:
+        master = spark.sparkContext.master
+    except (NotImplementedError, AttributeError):  # a remote session has no SparkContext
+        return False
+    return master == "local" or master.startswith("local[")
+
 
-    Falls back to the output folder when no checkpoint folder is configured, so
-    stream state always lives next to the tables it guards.
+def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder, or else a folder next to the output tables.
+
+    The default warehouse lies on the disk of a single machine, so a cluster must name one
+    of the two.
     """
-    root = checkpoint_root(spark) or f"{output_root(spark)}/_checkpoints"
-    return f"{root}/{name}"
+    root = checkpoint_root(spark)
+    if root:
+        return root
+    if not _conf(spark, OUTPUT_DIR_CONF) and not _runs_on_one_machine(spark):
+        raise ValueError(f"set {CHECKPOINT_DIR_CONF} or {OUTPUT_DIR_CONF} to a folder "
+                         "that all machines of the cluster share")
+    return f"{output_root(spark)}/_checkpoints"
+
+
+def checkpoint_path(spark: SparkSession, name: str) -> str:
+    """Checkpoint location for the named stream, under the shared folder."""
+    return f"{_shared_root(spark)}/{name}"
 
 
 def _lineage_folder(spark: SparkSession, name: str) -> str:
-    root = checkpoint_root(spark) or f"{output_root(spark)}/_checkpoints"
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _delete_folders(spark: SparkSession, paths: list[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+    paths.clear()
+
+
+# Folders that ``cut_lineage`` wrote in this process.
+_lineage_folders: list[str] = []
+
+
+def drop_lineage(spark: SparkSession) -> None:
+    """Delete the folders that ``cut_lineage`` wrote in this process.
+
+    For the end of a job, once its result is written: tables returned by
+    ``cut_lineage``, and all that is read from them, cannot be used afterwards.
+    """
+    _delete_folders(spark, _lineage_folders)
 
 
 def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
@@ -133,6 +172,7 @@ def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
     """
     spark = df.sparkSession
     path = _lineage_folder(spark, name)
+    _lineage_folders.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -159,9 +199,4 @@ class LineageScope:
         return self
 
     def __exit__(self, *exc) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for path in self.paths:
-            folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(conf).delete(folder, True)
-        self.paths.clear()
+        _delete_folders(self.spark, self.paths)

@@ -46,7 +46,8 @@ def read_registry_text(spark: SparkSession, paths: str | Sequence[str]) -> DataF
 
     One multi-path scan replaces a union of per-file reads; ``source_path`` is
     the file each line came from.  Text files carry no line numbers, so
-    ``line_number`` is NULL here; tables that recorded it keep it.  Hadoop's
+    ``line_number`` is NULL here; tables that recorded it keep it.  The time a file
+    was last written stands for the arrival of its lines.  Hadoop's
     line reader drops a UTF-8 byte-order mark at the very start of a file, so
     that first line decodes at its true positions.
     """
@@ -55,7 +56,8 @@ def read_registry_text(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     return (spark.read.text(list(paths))
             .select("value",
                     F.col("_metadata.file_path").alias("source_path"),
-                    F.lit(None).cast("bigint").alias("line_number")))
+                    F.lit(None).cast("bigint").alias("line_number"),
+                    F.col("_metadata.file_modification_time").alias("received_at")))
 
 
 def decode_fixed_width(lines: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cohortmine.operators.records import dedupe_lines, merge_latest, validate_lines
+from cohortmine.operators.records import check_lines, dedupe_lines, merge_latest
 from cohortmine.plans.intake import events_with_arrival
 from cohortmine.sources.tables import registry_lines
 from tests.conftest import assert_same_rows
@@ -46,7 +46,8 @@ def test_validation_reasons_on_made_up_lines(spark):
             (unknown, "f", 5), (short, "f", 6)]
     lines = spark.createDataFrame(rows, "value string, source_path string, line_number bigint")
     lookup = spark.createDataFrame([(1, "Breast")], "code int, description string")
-    got = sorted((r.line_number, r.reason) for r in validate_lines(lines, lookup).collect())
+    got = sorted((r.line_number, reason) for r in check_lines(lines, lookup).collect()
+                 for reason in r.reasons)
     assert got == [(2, "blank_id"), (3, "bad_id"), (4, "bad_status"), (5, "unknown_code"),
                    (6, "bad_number"), (6, "bad_status"), (6, "short")]
 
