@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import month_index, release_number, tag_positions
 from cohortmine.operators.histories import (
+    EVENT_PAYLOAD,
     KEY,
     adjacent_pairs,
     collect_histories,
@@ -34,8 +35,14 @@ from cohortmine.operators.histories import (
 from cohortmine.operators.reshape import widen_cohort, widen_events
 from cohortmine.operators.rules import slice_counts
 from cohortmine.plans.cohort import build_cohort, coded_events, cohort_events
-from cohortmine.session import output_path
+from cohortmine.session import cut_lineage, output_path
 from cohortmine.sources.csv import export_csv, read_csv
+from cohortmine.sources.registry import (
+    KEY_LENGTH,
+    MALIGNANT_STATUSES,
+    cast_record_fields,
+    decode_fixed_width,
+)
 from cohortmine.sources.tables import registry_lines, site_codes
 
 BLANK_ID = " " * 8
@@ -130,17 +137,21 @@ def cohort_funnel(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len
                   min_gap_months: int = 3) -> DataFrame:
     """Rows surviving each stage from raw lines to the cohort.
 
-    Three aggregations: one over the raw lines (lines, keyed, malignant), one
-    count of coded events, and one over bounded histories (entities, length,
-    cohort by length) that uses the same single shuffle as the cohort.
+    Two passes over the lines: one counts lines, keyed and malignant records and coded
+    events (each record weighs as many events as its code has labels), the other counts
+    bounded histories with the same single shuffle as the cohort.
     """
-    malignant = F.substring("value", 224, 1).isin("3", "4", "6")
-    keyed = F.length("value") >= 8
-    raw = lines.agg(F.count(F.lit(1)).alias("lines"),
-                    F.count(F.when(keyed, 1)).alias("keyed"),
-                    F.count(F.when(keyed & malignant, 1)).alias("malignant"))
+    labels = (lookup.filter("description IS NOT NULL").groupBy(F.col("code").alias("__code"))
+              .agg(F.count(F.lit(1)).alias("__labels")))
+    records = cast_record_fields(decode_fixed_width(lines, keep=()), ("code",))
+    keyed = F.length(KEY) == KEY_LENGTH
+    malignant = keyed & F.col("status").isin(list(MALIGNANT_STATUSES))
+    raw = records.join(labels, F.col("code") == F.col("__code"), "left").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(keyed, 1)).alias("keyed"),
+        F.count(F.when(malignant, 1)).alias("malignant"),
+        F.coalesce(F.sum(F.when(malignant, F.col("__labels"))), F.lit(0)).alias("events"))
     coded = coded_events(lines, lookup)
-    events = coded.agg(F.count(F.lit(1)).alias("events"))
     limited = collect_histories(first_events(coded, max_len + 1).drop("position"))
     n = F.size("history")
     in_cohort = cohort_filter(min_len, max_len, min_gap_months)
@@ -156,7 +167,7 @@ def cohort_funnel(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_len
             F.array(*[F.lit(c) for c in df.columns]),
             F.array(*[F.col(c).cast("bigint") for c in df.columns]))).alias("stage", "n"))
 
-    stages = long(raw).unionByName(long(events)).unionByName(long(hist))
+    stages = long(raw).unionByName(long(hist))
     names = [s for s in FUNNEL_STAGES if not s.startswith("cohort_len_")]
     names += [f"cohort_len_{k}" for k in range(min_len, max_len + 1)]
     return slice_counts(lines.sparkSession, names, stages, name="stage", value="n")
@@ -206,23 +217,23 @@ def release_cohorts(lines: DataFrame, lookup: DataFrame, min_len: int = 2, max_l
                     min_gap_months: int = 3) -> tuple[DataFrame, F.Column, F.Column]:
     """Cohort rows over the lines of releases up to R, keyed by (release, entity).
 
-    Each event is copied to every cut-off at or after its own release (at most
-    the number of releases), and histories are keyed by (cut-off, patient), so
-    all cut-offs take one shuffle with the same bounded histories as the
-    cohort.  Returns the rows and the first and last release as scalar
-    subqueries.
+    Each patient keeps the first ``max_len + 1`` events of every release, which hold the
+    first ``max_len + 1`` events up to any cut-off.  They are gathered once and written;
+    every cut-off is then tested inside the patient's row.  Returns the rows and the
+    first and last release as scalar subqueries.
     """
-    events = coded_events(lines, lookup).withColumn("__release", release_number())
-    lo = events.select(F.min("__release")).scalar()
-    hi = events.select(F.max("__release")).scalar()
-    # Lines of files outside any release count from the first one on.
+    events = coded_events(lines, lookup).withColumn("release", release_number())
+    first = first_events(events, max_len + 1, [KEY, "release"]).drop("position")
+    gathered = cut_lineage(
+        collect_histories(first, payload=(*EVENT_PAYLOAD, "release")), "release-histories")
+    lo = gathered.select(F.min(F.array_min("history.release"))).scalar()
+    hi = gathered.select(F.max(F.array_max("history.release"))).scalar()
     lo, hi = F.coalesce(lo, F.lit(1)), F.coalesce(hi, F.lit(1))
-    events = events.withColumn("__release", F.coalesce("__release", lo))
-    cut = (events.withColumn("release", F.explode(F.sequence("__release", hi)))
-           .drop("__release"))
-    limited = collect_histories(first_events(cut, max_len + 1, ["release", KEY])
-                                .drop("position"), ["release", KEY])
-    kept = limited.filter(cohort_filter(min_len, max_len, min_gap_months))
+    cut = gathered.select(KEY, "history", F.explode(F.sequence(lo, hi)).alias("release"))
+    # Lines of files outside any release count from the first one on.
+    up_to = F.filter("history", lambda e: e["release"].isNull() | (e["release"] <= F.col("release")))
+    kept = (cut.select("release", KEY, up_to.alias("history"))
+            .filter(cohort_filter(min_len, max_len, min_gap_months)))
     rows = cohort_rows(kept, ["release", KEY]).withColumn("release", F.col("release").cast("int"))
     return rows, lo, hi
 

@@ -16,7 +16,9 @@ from cohortmine.operators.mining import mine_patterns
 from cohortmine.operators.reshape import cohort_levels
 from cohortmine.operators.rules import tagged_family_rules
 from cohortmine.operators.stats import level_profile
-from cohortmine.plans.cohort import build_cohort, plain_baskets
+from cohortmine.plans import intake, plain
+from cohortmine.plans.cohort import build_cohort, coded_events, plain_baskets
+from cohortmine.plans.histories import cohort_by_release, cohort_funnel, gap_sweep
 from cohortmine.plans.tagged import tagged_baskets
 
 # entity_id, seq, code, year, month, measure, segment, status (None = blank field)
@@ -146,3 +148,83 @@ def test_tagged_patterns_and_families(cohort):
     assert families.filter(F.col("focus") == "Breast").count() == 13
     assert tagged_family_rules(rules, distinct=True).filter(F.col("focus") == "Breast").count() == 11
     assert families.filter(F.col("focus") == "Lymphoma").count() == 0
+
+
+@pytest.fixture(scope="module")
+def tables(spark, registry, scratch):
+    """The registry as a folder of tables, for jobs that start from one."""
+    lines, lookup = registry
+    folder = f"{scratch}/golden"
+    lines.withColumn("received_at", F.timestamp_seconds(F.lit(86_400) + F.col("line_number"))) \
+        .write.parquet(f"{folder}/registry_lines.parquet")
+    lookup.write.parquet(f"{folder}/site_codes.parquet")
+    return folder
+
+
+def test_funnel_counts(registry):
+    lines, lookup = registry
+    assert {r.stage: r.n for r in cohort_funnel(lines, lookup).collect()} == {
+        "lines": 31, "keyed": 30,       # one line is shorter than a patient id
+        "malignant": 28,                # a blank status and a status 1
+        "events": 27,                   # code 99 has no label
+        "entities": 11, "length_ok": 9,  # patient 3 has one event left, patient 6 has five
+        "cohort": 6, "cohort_len_2": 4, "cohort_len_3": 1, "cohort_len_4": 1}
+
+
+def test_funnel_counts_an_event_for_each_label_of_a_code(registry):
+    lines, lookup = registry
+    twice = lookup.union(lookup.filter("code = 6")).union(lookup.selectExpr("7", "NULL").limit(1))
+    counts = {r.stage: r.n for r in cohort_funnel(lines, twice).collect()}
+    assert (counts["malignant"], counts["events"]) == (28, 28)
+
+
+def test_gap_sweep(registry):
+    # Smallest gaps in months: patient 1 has 3, patient 2 has 2, the other five 12 or more.
+    found = {r.min_gap_months: r.entities for r in gap_sweep(coded_events(*registry)).collect()}
+    assert found == {g: 7 if g <= 2 else 6 if g == 3 else 5 for g in range(13)}
+
+
+def test_predicted_sites(spark, tables):
+    found = {r.entity_id: list(r.predicted)
+             for r in plain.run_predict_next_sites(spark, tables).collect()}
+    # Every site that shares a basket with one of the patient's sites is suggested.
+    assert found == {
+        "00000001": ["Bladder", "Colon", "Prostate"],
+        "00000004": ["Bladder", "Prostate"],
+        "00000005": ["Breast", "Colon"],
+        "00000008": ["Colon", "Lung"],
+        "00000009": ["Bladder", "Breast", "Colon"],
+        "00000011": ["Bladder", "Breast", "Prostate"]}
+
+
+def test_site_pair_lift(spark, tables):
+    found = {(r.site_a, r.site_b): (r.n_ab, r.n_a, r.n_b, r.lift)
+             for r in plain.run_site_pair_lift(spark, tables).collect()}
+    assert found == {
+        ("Bladder", "Lung"): (1, 1, 5, pytest.approx(6 / 5)),
+        ("Bladder", "Prostate"): (1, 1, 2, pytest.approx(3)),
+        ("Breast", "Colon"): (1, 3, 2, pytest.approx(1)),
+        ("Breast", "Lung"): (2, 3, 5, pytest.approx(12 / 15)),
+        ("Colon", "Lung"): (2, 2, 5, pytest.approx(12 / 10)),
+        ("Lung", "Prostate"): (2, 5, 2, pytest.approx(12 / 10))}
+
+
+def test_file_audit(spark, tables):
+    row, = intake.run_registry_file_audit(spark, tables).collect()
+    assert (row.lines, row.distinct_lines, row.empty, row.short, row.long, row.blank_id,
+            row.bom) == (31, 31, 0, 1, 0, 0, False)
+
+
+def test_cohort_by_release(registry):
+    """Later releases add an event, break a cohort member and bring a new one."""
+    lines, lookup = registry
+    release = (F.when(F.col("line_number") == 9, 3)      # third event of patient 4 (seq 3)
+               .when(F.col("line_number").isin(11, 12), 2)  # two events of patient 5
+               .when(F.col("line_number").isin(1, 2), 0)    # patient 1 lies outside any release
+               .otherwise(1))
+    path = F.when(release == 0, "loose/OTHER.TXT").otherwise(
+        F.concat(F.lit("release_"), release.cast("string"), F.lit("/OTHER.TXT")))
+    found = cohort_by_release(lines.withColumn("source_path", path), lookup).collect()
+    assert sorted(map(tuple, found)) == [
+        # release, entities, of 2, 3 and 4 events, joined, left
+        (1, 6, 6, 0, 0, 6, 0), (2, 6, 5, 0, 1, 0, 0), (3, 6, 4, 1, 1, 0, 0)]
