@@ -18,15 +18,15 @@ Cohort upkeep.  ``start_cohort_upkeep`` maintains the cohort as lines arrive.
 Per entity it keeps a bounded summary: the number of events so far and the
 first ``max_len + 1`` events in history order.  That is all the cohort test
 needs, and it is bounded for every key, including one that receives a large
-share of all lines.  Summaries live in a Parquet table partitioned by a hash
-bucket of the entity; a batch rewrites only the buckets it touches, with
-dynamic partition overwrite.  Each bucket records the last batch applied to
-it, so a batch replayed after a failure is not applied twice.  The cohort
-table is partitioned the same way; a bucket left without cohort rows keeps a
-marker row with a NULL key, which ``read_cohort_table`` drops.  Optionally the
-order-free rules of the cohort are republished after each batch: itemset
-counts are kept per bucket (recomputed only for the buckets a batch touches,
-so a replay gives the same counts), and the rules come from their sum.
+share of all lines.  A batch adds a folder ``batch=<id>`` with the new
+summaries of the entities it changes and never rewrites the others; the last
+row of an entity counts.  Every ``fold_every`` batches a folder holds all
+entities, so readers start from there and older folders can be deleted.  A
+batch reads only folders before its own, so a batch replayed after a failure
+gives the same result.  The cohort table is kept the same way
+(``read_cohort_table`` reads it).  Optionally the order-free rules of the
+cohort are republished after each batch: it adds the itemset counts of new
+baskets and takes off those of the baskets they replace.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cohortmine.functions.columns import distinct_basket, file_group
 from cohortmine.operators.histories import (
@@ -126,9 +127,17 @@ def start_arrival_counts(spark: SparkSession, landing_dir: str, counts_dir: str,
 
 # Cohort upkeep --------------------------------------------------------------
 
-def bucket_of(key: str = "entity_id", buckets: int = 64) -> Column:
-    """Stable hash bucket of the key, for partitioning stream state."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
+def current_folders(table: DataFrame) -> DataFrame:
+    """Rows of a table of batches from the last batch on that holds all entities."""
+    start = table.filter("whole").select(F.max("batch")).scalar()
+    return table.filter(F.col("batch") >= F.coalesce(start, F.lit(0)))
+
+
+def last_rows(table: DataFrame, key: str = "entity_id") -> DataFrame:
+    """The last row of each key in a table of batches."""
+    fields = [c for c in table.columns if c not in (key, "whole", "batch")]
+    return (table.groupBy(key).agg(F.max_by(F.struct(*fields), "batch").alias("__last"))
+            .select(key, "__last.*"))
 
 
 def batch_summaries(events: DataFrame, limit: int, key: str = "entity_id") -> DataFrame:
@@ -165,7 +174,7 @@ class CohortUpkeep:
     """``foreachBatch`` function that keeps the cohort (and optionally rules) current."""
 
     def __init__(self, lookup: DataFrame, state_dir: str, cohort_dir: str,
-                 rules_dir: str | None = None, buckets: int = 64, min_len: int = 2,
+                 rules_dir: str | None = None, fold_every: int = 100, min_len: int = 2,
                  max_len: int = 4, min_gap_months: int = 3,
                  min_support: float = DEFAULT_MIN_SUPPORT,
                  min_confidence: float = DEFAULT_MIN_CONFIDENCE):
@@ -174,108 +183,98 @@ class CohortUpkeep:
         self.cohort_dir = cohort_dir
         self.rules_dir = rules_dir
         self.counts_dir = f"{state_dir}_itemset_counts"
-        self.buckets = buckets
+        self.fold_every = fold_every
         self.min_len = min_len
         self.max_len = max_len
         self.min_gap_months = min_gap_months
         self.min_support = min_support
         self.min_confidence = min_confidence
 
-    def _state(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
-        try:
-            state = spark.read.parquet(self.state_dir)
-        except AnalysisException as problem:
-            if problem.getCondition() != "PATH_NOT_FOUND":
-                raise  # state that cannot be read is not the same as none
-            return None
-        return state.filter(F.col("bucket").isin(buckets))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with LineageScope(spark) as scope:
-            self._batch(spark, batch, batch_id, scope)
-        if self.rules_dir:
-            self._publish_rules(spark)
-
-    def _batch(self, spark: SparkSession, batch: DataFrame, batch_id: int,
-               scope: LineageScope) -> None:
-        limit = self.max_len + 1
-        coded = coded_events(batch, self.lookup)
-        summaries = scope.cut(batch_summaries(coded, limit)
-                              .withColumn("bucket", bucket_of("entity_id", self.buckets)),
-                              "batch-summaries")
-        touched = sorted(r[0] for r in summaries.select("bucket").distinct().collect())
-        state = self._state(spark, touched) if touched else None
-        if state is not None:
-            done = {r[0] for r in state.filter(F.col("applied") >= batch_id)
-                    .select("bucket").distinct().collect()}
-            touched = [b for b in touched if b not in done]
-            state = state.filter(F.col("bucket").isin(touched))
-        if touched:
-            self._apply(spark, summaries.filter(F.col("bucket").isin(touched)), state,
-                        touched, batch_id, scope)
-
-    def _apply(self, spark: SparkSession, summaries: DataFrame, state: DataFrame | None,
-               touched: list[int], batch_id: int, scope: LineageScope) -> None:
         limit = self.max_len + 1
-        fresh = summaries.select("entity_id", "n", "events")
-        if state is None:
-            merged = merge_summaries(fresh.limit(0), fresh, limit, self.max_len)
-        else:
-            merged = merge_summaries(state.select("entity_id", "n", "events"), fresh, limit,
-                                     self.max_len)
-        merged = scope.cut(merged.withColumn("bucket", bucket_of("entity_id", self.buckets))
-                           .withColumn("applied", F.lit(int(batch_id)).cast("long")),
-                           "merged-state")
-        in_cohort = (merged.filter(F.col("n").between(self.min_len, self.max_len))
-                     .withColumnRenamed("events", "history")
-                     .filter(cohort_filter(self.min_len, self.max_len, self.min_gap_months)))
-        rows = cohort_rows(in_cohort).withColumn("bucket", bucket_of("entity_id", self.buckets))
-        markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
-        marker_rows = markers.select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                       for f in rows.schema.fields if f.name != "bucket"],
-                                     "bucket")
-        (rows.unionByName(marker_rows).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(self.cohort_dir))
-        if self.rules_dir:
-            baskets = rows.select("bucket", distinct_basket("categories").alias("items"))
-            counts = itemset_counts(baskets, by=("bucket",))
-            empty = markers.select(F.lit(None).cast("array<string>").alias("items"),
-                                   F.lit(0).cast("long").alias("freq"), "bucket")
-            (counts.unionByName(empty).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-             .parquet(self.counts_dir))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.state_dir))
-
-    def _publish_rules(self, spark: SparkSession) -> None:
-        """Rules from the sum of the per-bucket itemset counts (no re-mining)."""
+        whole = (batch_id + 1) % self.fold_every == 0
+
+        def write(df: DataFrame, folder: str) -> None:
+            (df.withColumn("whole", F.lit(whole)).write.mode("overwrite")
+             .parquet(f"{folder}/batch={batch_id}"))
+
+        with LineageScope(spark) as scope:
+            changed = scope.cut(batch_summaries(coded_events(batch, self.lookup), limit),
+                                "batch-summaries")
+            stored = self._stored(spark, changed, batch_id)
+            if not whole:
+                stored = stored.join(changed.select("entity_id"), "entity_id", "left_semi")
+            old = scope.cut(last_rows(stored), "old-summaries")
+            merged = scope.cut(merge_summaries(old, changed, limit, self.max_len),
+                               "new-summaries")
+            cohort = self._cohort(merged)
+            write(cohort, self.cohort_dir)
+            if self.rules_dir:
+                baskets = cohort.withColumn("sign", F.lit(1))
+                if not whole:
+                    baskets = baskets.unionByName(self._cohort(old).withColumn("sign", F.lit(-1)))
+                write(self._count_changes(baskets), self.counts_dir)
+            write(merged, self.state_dir)
+            if self.rules_dir:
+                self._publish_rules(spark, scope)
+
+    def _stored(self, spark: SparkSession, summaries: DataFrame, batch_id: int) -> DataFrame:
+        """Summaries written by earlier batches; state that cannot be read is an error."""
+        schema = (StructType(list(summaries.schema.fields))
+                  .add("whole", "boolean").add("batch", "long"))
         try:
-            per_bucket = spark.read.parquet(self.counts_dir)
-        except AnalysisException:
-            return
-        counts = (per_bucket.filter(F.col("items").isNotNull())
-                  .groupBy("items").agg(F.sum("freq").cast("long").alias("freq")))
+            state = spark.read.schema(schema).parquet(self.state_dir)
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
+            state = spark.createDataFrame([], schema)
+        return current_folders(state.filter(F.col("batch") < batch_id))
+
+    def _cohort(self, summaries: DataFrame) -> DataFrame:
+        """Cohort rows of entities; those outside the cohort have NULL in all fields.
+
+        Entities with fewer than ``min_len`` events were never in it and are left out.
+        """
+        history = summaries.filter(F.col("n") >= self.min_len).select(
+            "entity_id", F.col("events").alias("history"))
+        test = cohort_filter(self.min_len, self.max_len, self.min_gap_months)
+        return cohort_rows(history.withColumn("history", F.when(test, F.col("history"))))
+
+    def _count_changes(self, cohort: DataFrame) -> DataFrame:
+        """Itemset counts to add for cohort rows of ``sign`` 1 and to take off for -1."""
+        baskets = cohort.filter("categories IS NOT NULL").select(
+            "sign", distinct_basket("categories").alias("items"))
+        counts = itemset_counts(baskets, by=("sign",)).groupBy("items").agg(
+            F.sum(F.col("freq") * F.col("sign")).alias("freq"))
+        # One row at least, so that a batch of all entities is known as such.
+        none = cohort.sparkSession.range(1).select(
+            F.array().cast("array<string>").alias("items"), F.lit(0).cast("long").alias("freq"))
+        return counts.filter("freq <> 0").unionByName(none)
+
+    def _publish_rules(self, spark: SparkSession, scope: LineageScope) -> None:
+        """Rules from the sum of the count changes (no re-mining)."""
+        counts = scope.cut(current_folders(spark.read.parquet(self.counts_dir)).groupBy("items")
+                           .agg(F.sum("freq").alias("freq")).filter("freq > 0"), "itemset-counts")
         rules = patterns_from_counts(counts, self.min_support).rules(self.min_confidence)
         (rules.select("antecedent", "consequent", "confidence", "frequency")
          .write.mode("overwrite").parquet(self.rules_dir))
 
 
 def read_cohort_table(spark: SparkSession, cohort_dir: str) -> DataFrame:
-    """The maintained cohort without bucket markers."""
-    table = spark.read.parquet(cohort_dir)
-    return (table.filter(F.col("entity_id").isNotNull())
+    """The maintained cohort: the last row of each entity, if that is in the cohort."""
+    return (last_rows(current_folders(spark.read.parquet(cohort_dir)))
+            .filter("categories IS NOT NULL")
             .select("entity_id", "segment", "n_events", "categories", "measures"))
 
 
 def start_cohort_upkeep(spark: SparkSession, landing_dir: str, lookup: DataFrame,
                         state_dir: str, cohort_dir: str, checkpoint_dir: str,
-                        rules_dir: str | None = None, buckets: int = 64,
+                        rules_dir: str | None = None, fold_every: int = 100,
                         available_now: bool = True, interval: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain the cohort table (and rules, with ``rules_dir``) as lines land."""
-    upkeep = CohortUpkeep(lookup, state_dir, cohort_dir, rules_dir, buckets)
+    upkeep = CohortUpkeep(lookup, state_dir, cohort_dir, rules_dir, fold_every)
     lines = line_stream(spark, landing_dir, max_files_per_trigger)
     writer = lines.writeStream.foreachBatch(upkeep).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortmine.plans import cohort as plan
 from cohortmine.sources.tables import registry_lines, site_codes
 from cohortmine.streaming.registry import (
+    CohortUpkeep,
     arrival_counts,
     read_cohort_table,
     start_arrival_counts,
@@ -71,7 +72,7 @@ def test_cohort_upkeep_equals_batch_cohort_and_rules(spark, request, which, run_
     rules_dir = os.path.join(run_dir, "rules")
     two_phases(spark, root, run_dir, lambda landing, cp: start_cohort_upkeep(
         spark, landing, lookup, os.path.join(run_dir, "state"), cohort_dir, cp,
-        rules_dir=rules_dir, buckets=8, max_files_per_trigger=1))
+        rules_dir=rules_dir, fold_every=3, max_files_per_trigger=1))
     lines = registry_lines(spark, root)
     assert_same_rows(read_cohort_table(spark, cohort_dir),
                      plan.build_cohort(lines, lookup).collect())
@@ -79,14 +80,31 @@ def test_cohort_upkeep_equals_batch_cohort_and_rules(spark, request, which, run_
                      plan.cohort_plain_rules(lines, lookup).collect())
 
 
-def test_replayed_batch_is_not_applied_twice(spark, small_dir, run_dir):
-    from cohortmine.streaming.registry import CohortUpkeep
-
+def test_batches_add_only_what_they_change_and_can_be_replayed(spark, small_dir, run_dir):
     lookup = site_codes(spark, small_dir)
-    cohort_dir = os.path.join(run_dir, "cohort")
-    upkeep = CohortUpkeep(lookup, os.path.join(run_dir, "state"), cohort_dir, buckets=8)
+    cohort_dir, state_dir, rules_dir = (os.path.join(run_dir, x)
+                                        for x in ("cohort", "state", "rules"))
+    upkeep = CohortUpkeep(lookup, state_dir, cohort_dir, rules_dir)
     lines = registry_lines(spark, small_dir)
-    upkeep(lines, 0)
-    upkeep(lines, 0)
+    small = F.substring("value", 1, 8).endswith("7") & (F.col("line_number") % 2 == 0)
+    upkeep(lines.filter(~small), 0)
+    for _ in range(2):
+        upkeep(lines.filter(small), 1)
+    state = spark.read.parquet(state_dir)
+    changed = plan.coded_events(lines.filter(small), lookup).select("entity_id").distinct()
+    assert 0 < changed.count() == state.filter("batch = 1").count()
     assert_same_rows(read_cohort_table(spark, cohort_dir),
                      plan.build_cohort(lines, lookup).collect())
+    assert_same_rows(spark.read.parquet(rules_dir),
+                     plan.cohort_plain_rules(lines, lookup).collect())
+
+
+def test_unreadable_state_stops_the_stream(spark, small_dir, run_dir):
+    state_dir = os.path.join(run_dir, "state")
+    os.makedirs(os.path.join(state_dir, "batch=0"))
+    with open(os.path.join(state_dir, "batch=0", "part-0.parquet"), "w") as broken:
+        broken.write("deliberately corrupted, made up for this test")
+    upkeep = CohortUpkeep(site_codes(spark, small_dir), state_dir, os.path.join(run_dir, "cohort"))
+    with pytest.raises(Exception, match="part-0.parquet"):
+        upkeep(registry_lines(spark, small_dir), 1)
+    assert not os.path.exists(os.path.join(run_dir, "cohort"))
