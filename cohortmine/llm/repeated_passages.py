@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ from cohortmine.session import cut_lineage
 MIN_BYTES = 50
 GRAM = 16
 WORD = 8
+# Bits of a row key that tell rows with one doc_id apart; the rest is the doc_id.
+KEY_BITS = 16
 # Suffixes sorted together take about this many bytes of context.
 BUCKET_BYTES = 4 << 20
 # Contexts of about this many bytes are compared before they are sent on.
@@ -150,19 +153,20 @@ def _contexts(docs: DataFrame, min_bytes: int) -> DataFrame:
 
     Equal contexts within a batch are settled there: all but those of the
     smallest document are copies, so only that document's are sent on.  ``place``
-    holds start, number of strings and lead of a context.
+    holds start, number of strings and lead of a context; ``doc_id`` is null where
+    ``row_key`` holds it.
     """
 
     def settled(parts: list[tuple[np.ndarray, ...]]) -> dict:
-        doc, key, gram, whole, place, length, data = (np.concatenate(x) for x in zip(*parts))
+        doc, key, whole, place, length, data = (np.concatenate(x) for x in zip(*parts))
         order = np.lexsort((doc, whole))
         new = np.ones(len(order), bool)
         new[1:] = whole[order][1:] != whole[order][:-1]
         copy = np.empty(len(order), bool)
         copy[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
         bounds = np.concatenate([[0], np.cumsum(np.where(copy, 0, length))]).astype(np.int32)
-        return {"bucket": np.where(copy, mix(whole ^ key.view(np.uint64)), gram).view(np.int64),
-                "row_key": key, "doc_id": doc, "place": place,
+        return {"row_key": key, "doc_id": pa.array(doc, mask=key >> KEY_BITS == doc),
+                "place": place,
                 "context": pa.Array.from_buffers(
                     pa.binary(), len(doc), [None, pa.py_buffer(bounds),
                                             pa.py_buffer(data[~np.repeat(copy, length)])])}
@@ -181,14 +185,13 @@ def _contexts(docs: DataFrame, min_bytes: int) -> DataFrame:
             holder = np.repeat(np.arange(end - first), lists.value_lengths().to_numpy())
             keep = np.isin(gram ^ mix(text.astype(np.uint64)),
                            items ^ mix(holder.astype(np.uint64)))
-            starts, stops, mark, gram, text = (
-                x[keep] for x in (starts, stops, mark, gram, text))
+            starts, stops, mark, text = (x[keep] for x in (starts, stops, mark, text))
             lead, length = mark - starts, stops + min_bytes - starts
             whole = span_hashes(data, starts, starts + length) + mix(lead.astype(np.uint64))
             place = pack_place(starts - offsets[text], stops - starts + 1, lead)
             flat = np.arange(length.sum()) + np.repeat(
                 starts - (np.cumsum(length) - length), length)
-            parts.append((ids[first + text], keys[first + text], gram, whole, place, length,
+            parts.append((ids[first + text], keys[first + text], whole, place, length,
                           data[flat]))
             size += len(flat)
             if size >= CONTEXT_BYTES:
@@ -197,8 +200,14 @@ def _contexts(docs: DataFrame, min_bytes: int) -> DataFrame:
         if parts:
             yield settled(parts)
 
-    return map_batches(docs, cut,
-                       "bucket long, row_key long, doc_id long, place long, context binary")
+    return map_batches(docs, cut, "row_key long, doc_id long, place long, context binary")
+
+
+def _bucket() -> Column:
+    """Bucket of a context: its marked gram; contexts settled already are spread evenly."""
+    lead = F.col("place").bitwiseAND(F.lit(0xFFF)).cast("int")
+    return F.when(F.octet_length("context") == 0, F.xxhash64("row_key", "place")).otherwise(
+        F.xxhash64(F.substring("context", lead + 1, F.lit(GRAM))))
 
 
 def _copied_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
@@ -206,7 +215,8 @@ def _copied_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
     names = ["row_key", "start", "stop"]
 
     def settle(table: pa.Table):
-        table = table.sort_by("doc_id")
+        doc = pc.coalesce(table.column("doc_id"), pc.shift_right(table.column("row_key"), KEY_BITS))
+        table = table.drop_columns("doc_id").append_column("doc_id", doc).sort_by("doc_id")
         key, doc, place = (table.column(n).to_numpy() for n in ("row_key", "doc_id", "place"))
         start, strings, lead = unpack_place(place)
         data, bounds = text_buffer(table.column("context"))
@@ -245,13 +255,15 @@ def _copied_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
         if held:
             yield settle(pa.Table.from_batches(held))
 
-    return (contexts.repartition("bucket").sortWithinPartitions("bucket")
+    # The bucket is worked out on both sides of the shuffle instead of being sent.
+    return (contexts.repartition(_bucket()).withColumn("bucket", _bucket())
+            .sortWithinPartitions("bucket")
             .mapInArrow(sort_buckets, "row_key long, start long, stop long"))
 
 
 def _row_key() -> Column:
     """A number for each (doc_id, text): short for ordinary ids, so it packs well."""
-    packed = F.shiftleft("doc_id", 16) + F.pmod(F.xxhash64("text"), F.lit(1 << 16))
+    packed = F.shiftleft("doc_id", KEY_BITS) + F.pmod(F.xxhash64("text"), F.lit(1 << KEY_BITS))
     return F.when(F.abs("doc_id") < 1 << 46, packed).otherwise(F.xxhash64("doc_id", "text"))
 
 
