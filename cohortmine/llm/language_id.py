@@ -4,7 +4,7 @@ Every language gets a codeword.  One binary classifier per bit, a logistic
 regression on hashed character n-grams, predicts that bit; a text gets the language
 whose codeword costs least under the predicted margins, each bit weighing as much
 as it proved reliable in training.  A few wrong bits do no harm, because the
-codewords differ in many.
+codewords differ in many.  A text far from every codeword is in none of the languages.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,13 @@ FEATURES = 4096
 UNKNOWN = "und"
 # Decisions whose best two languages are closer than this are flagged ambiguous.
 AMBIGUOUS_MARGIN = 0.2
+# A text may lie twice as far from its codeword as 99 percent of the labelled texts
+# with as many different grams, and this much more.  Knowing nothing is a distance of 0.69.
+DISTANCE_ROOM = 0.15
+# Labelled texts are also measured by beginnings of so many characters.
+BEGINNINGS = tuple(2 ** k for k in range(2, 12))
+# Texts are compared with codewords in slices of this many bytes.
+COMPARED_BYTES = 1 << 16
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -84,10 +92,18 @@ class CodeClassifier:
         right = (target * (profiles @ self.weights + self.bias) > 0).mean(axis=0)
         self.trust = np.log((right + 0.01) / (1.01 - right)).clip(0.01)
 
+    def losses(self, profiles: np.ndarray) -> np.ndarray:
+        """Cost of each language's codeword under the margins of each text."""
+        margin = np.clip(profiles @ self.weights + self.bias, -30, 30)
+        return (np.log1p(np.exp(-margin[:, None, :] * self.code)) * self.trust).sum(axis=2)
+
+    def distance(self, profiles: np.ndarray) -> np.ndarray:
+        """Mean cost per bit of the nearest codeword."""
+        return self.losses(profiles).min(axis=1) / self.trust.sum()
+
     def decode(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best language, its share of belief, and whether the runner-up is close."""
-        margin = np.clip(profiles @ self.weights + self.bias, -30, 30)
-        loss = (np.log1p(np.exp(-margin[:, None, :] * self.code)) * self.trust).sum(axis=2)
+        loss = self.losses(profiles)
         belief = np.exp(loss.min(axis=1, keepdims=True) - loss)
         belief /= belief.sum(axis=1, keepdims=True)
         best = belief.argmax(axis=1)
@@ -96,20 +112,24 @@ class CodeClassifier:
         return np.array(self.languages, object)[best], top[:, -1].astype(float), close
 
 
-def train_language_classifier(docs: DataFrame) -> CodeClassifier | None:
-    """Learn from a bounded sample of the rows of ``docs`` that are not held out.
+def labelled_sample(docs: DataFrame) -> DataFrame:
+    """A bounded sample (lang, text) of the rows of ``docs`` that are not held out.
 
     Takes about ``SAMPLE_PER_LANGUAGE`` texts for each value of ``lang``, picked by
-    a hash of the text; None when no row has both a text and a language.
+    a hash of the text; empty when no row has both a text and a language.
     """
     rows = docs.filter(~is_held_out()).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        return None
+        return rows.select("lang", "text")
     share = F.create_map(*(F.lit(x) for lang, n in counts.items()
                            for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.filter(chance < share[F.col("lang")]).select("lang", "text")
+    return rows.filter(chance < share[F.col("lang")]).select("lang", "text")
+
+
+def fit_classifier(sample: DataFrame) -> CodeClassifier | None:
+    """Learn from all rows of ``sample (lang, text)``; None when there are none."""
 
     def profile(batch):
         for first, end, data, offsets in text_slices(batch.column("text")):
@@ -118,11 +138,18 @@ def train_language_classifier(docs: DataFrame) -> CodeClassifier | None:
                    "profile": [p.astype(np.float16).tobytes() for p in profiles]}
 
     found = map_batches(sample, profile, "lang string, profile binary").collect()
+    if not found:
+        return None
     profiles = np.frombuffer(b"".join(r["profile"] for r in found), np.float16)
     return CodeClassifier(profiles.reshape(-1, FEATURES).astype(np.float32),
                           [r["lang"] for r in found])
 
 
+def train_language_classifier(docs: DataFrame) -> CodeClassifier | None:
+    """Learn from a sample of ``docs``; None when no row has both a text and a language."""
+    return fit_classifier(labelled_sample(docs))
+
+
 def identify_languages(docs: DataFrame, classifier: CodeClassifier | None) -> DataFrame:
     """Predicted language of each document, from its text alone.
 
@@ -159,11 +186,58 @@ def run_identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_languages(docs, train_language_classifier(docs))
 
 
+def _evidence(profiles: np.ndarray) -> np.ndarray:
+    """How much a text has to judge by: the binary logarithm of its different grams."""
+    return np.log2(np.maximum((profiles > 0).sum(axis=1), 1))
+
+
+def distance_bounds(sample: DataFrame, classifier: CodeClassifier) -> tuple[list, list]:
+    """Largest distance that a text may have from its codeword, by its evidence.
+
+    Measured on ``sample (text)``, labelled texts that the classifier has not learned
+    from, and on their beginnings, because short texts lie farther away.  Returns
+    levels of evidence and their bounds.
+    """
+
+    def measure(batch):
+        for _, _, data, offsets in text_slices(batch.column("text"), COMPARED_BYTES):
+            profiles = gram_profile(data, offsets)
+            yield {"level": np.floor(_evidence(profiles)).astype(np.int64),
+                   "distance": classifier.distance(profiles).astype(float)}
+
+    texts = sample.select(F.explode(F.array("text", *(
+        F.substring("text", 1, n) for n in BEGINNINGS))).alias("text"))
+    found = (map_batches(texts, measure, "level long, distance double").groupBy("level")
+             .agg(F.percentile_approx("distance", 0.99).alias("usual")).orderBy("level").collect())
+    return [r["level"] for r in found], [2 * r["usual"] + DISTANCE_ROOM for r in found]
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts in which no language can be told."""
-    classifier = train_language_classifier(docs)
-    if classifier is None:
-        return docs.filter(F.col("text").rlike("\\p{L}"))
-    lost = (identify_languages(docs, classifier).filter(F.col("lang_pred") == UNKNOWN)
-            .select("doc_id").distinct())
-    return docs.join(lost, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without texts in which no language can be told.
+
+    Those are texts without a letter, and texts farther from every codeword than
+    labelled texts of the same evidence: noise, languages that no label names, and
+    texts between two languages.  A text of a few letters stays, as labelled ones of
+    that size are no clearer.  With a single label there is nothing to tell apart,
+    and every text with a letter stays.
+    """
+    docs = docs.filter(F.col("text").rlike("\\p{L}"))
+    sample = labelled_sample(docs)
+    measured = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(4)) == 0
+    classifier = fit_classifier(sample.filter(~measured))
+    if classifier is None or len(classifier.languages) < 2:
+        return docs
+    levels, bounds = distance_bounds(sample.filter(measured), classifier)
+    if not levels:
+        return docs
+
+    def keep(batches):
+        for batch in batches:
+            near = [np.empty(0, bool)]
+            for _, _, data, offsets in text_slices(batch.column("text"), COMPARED_BYTES):
+                profiles = gram_profile(data, offsets)
+                near.append(classifier.distance(profiles)
+                            <= np.interp(_evidence(profiles), levels, bounds))
+            yield batch.filter(pa.array(np.concatenate(near)))
+
+    return docs.mapInArrow(keep, docs.schema)

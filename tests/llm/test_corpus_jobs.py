@@ -158,6 +158,32 @@ def test_languages_and_toxicity_are_learned(spark):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_texts_in_no_known_language_go(spark):
+    # Languages, noise and the unlabelled language are made up for this test.
+    rng = random.Random(8)
+    parts = {"aa": "ba do ki ru me lo ta si", "bb": "xoth grun welz pfad schi nock",
+             "cc": "eau oux ien que lle ais", "dd": "ing the and wh ough tion",
+             None: "yyk pii vää hyö kkä uoj"}
+
+    def text(lang, words):
+        return " ".join("".join(rng.choices(parts[lang].split(), k=rng.randint(1, 3)))
+                        for _ in range(words))
+
+    labelled = [(None if k % 50 == 0 else k, text(lang, 4 if k % 10 == 0 else 60), lang)
+                for k, lang in enumerate(["aa", "bb", "cc", "dd"] * 100)]
+    noise = [(None if k % 5 == 0 else 1000 + k, " ".join(
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)), None)
+        for k in range(40)]
+    foreign = [(2000 + k, text(None, 60), None) for k in range(40)]
+    table = spark.createDataFrame(labelled + noise + foreign + [(3000, "12 !", None)],
+                                  "doc_id long, text string, lang string")
+    kept = {r["text"] for r in language_id.keep_identified(table).collect()}
+    assert sum(r[1] in kept for r in labelled) >= 398
+    assert sum(r[1] in kept for r in noise) <= 2
+    assert sum(r[1] in kept for r in foreign) <= 2
+    assert "12 !" not in kept
+
+
 def test_archives_give_every_page_back(spark, docs, texts):
     pages = docs.selectExpr("doc_id page_id", "lang url", "text html", "source refers_to")
     folder = output_path(spark, "test_archives")
