@@ -2,7 +2,8 @@
 
 A byte goes when it lies in a string of ``min_bytes`` bytes that also starts in a
 document with a smaller id.  This is the work of a suffix array over all texts;
-it is built bucket by bucket, so no machine ever holds more than one bucket.
+it is built bucket by bucket, so no machine ever holds more than one bucket, and
+what would make a large bucket is spread string by string instead.
 
 * **Sample.**  A difference cover marks text positions so that any two equal
   strings reach marked positions at the same distance.  Here the marks follow
@@ -11,6 +12,9 @@ it is built bucket by bucket, so no machine ever holds more than one bucket.
   where a periodic cover needs one in four or five.
 * **Reduce.**  Whole copies of an earlier text are settled by their hash, and marks
   whose gram occurs in no other text need no sorting.
+* **Common grams.**  A passage in a large part of all texts would fill one bucket
+  with its surroundings.  A sample of texts tells which grams are that common; the
+  strings around them meet one by one, by their hashes.
 * **Buckets.**  The suffixes around each remaining gram form a bucket.  One run
   of buckets at a time is sorted: by first and last machine word, and between
   them by the rank of the next sampled suffix.  Those ranks are computed first,
@@ -25,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmine.llm.repeats import distinct_documents, shared_items
@@ -41,6 +45,12 @@ KEY_BITS = 16
 BUCKET_BYTES = 4 << 20
 # Contexts of about this many bytes are compared before they are sent on.
 CONTEXT_BYTES = 48 << 20
+# Grams that about this many texts hold, or more, get no bucket.
+MOST_CONTEXTS = 1 << 13
+# Common grams are told by this many texts of a sample.
+SAMPLED_CONTEXTS = 128
+# Strings around common grams are compared in runs of about this many before they are sent on.
+STRINGS = 1 << 20
 
 
 def words_at_every_byte(data: np.ndarray) -> np.ndarray:
@@ -78,6 +88,18 @@ def marked_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int
     return starts, np.flatnonzero(stops & inside), mark[starts], grams[mark[starts]]
 
 
+def text_marks(data: np.ndarray, offsets: np.ndarray, min_bytes: int
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct gram hashes that the strings of each text mark, and their text numbers."""
+    starts, _, _, gram = marked_runs(data, offsets, min_bytes)
+    text = np.searchsorted(offsets, starts, side="right") - 1
+    order = np.lexsort((gram, text))
+    gram, text = gram[order], text[order]
+    new = np.ones(len(gram), bool)
+    new[1:] = (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])
+    return gram[new], text[new]
+
+
 def pack_place(start: np.ndarray, strings: np.ndarray, lead: np.ndarray) -> np.ndarray:
     """Start, number of strings and lead of a context as one number."""
     return (start << 24) | (strings << 12) | lead
@@ -261,6 +283,81 @@ def _copied_spans(contexts: DataFrame, min_bytes: int) -> DataFrame:
             .mapInArrow(sort_buckets, "row_key long, start long, stop long"))
 
 
+def common_grams(docs: DataFrame, min_bytes: int, most_contexts: int) -> np.ndarray:
+    """Hashes of the marked grams that about ``most_contexts`` texts hold, or more."""
+    every = max(1, most_contexts // SAMPLED_CONTEXTS)
+
+    def count(batch):
+        for _, _, data, offsets in text_slices(batch.column("text")):
+            gram, texts = np.unique(text_marks(data, offsets, min_bytes)[0], return_counts=True)
+            yield {"gram": gram.view(np.int64), "texts": texts}
+
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+    found = (map_batches(sample, count, "gram long, texts long").groupBy("gram")
+             .agg(F.sum("texts").alias("texts")).filter(F.col("texts") * every >= most_contexts))
+    return np.array([r["gram"] for r in found.collect()], np.int64).view(np.uint64)
+
+
+def _copied_strings(docs: DataFrame, grams: np.ndarray, min_bytes: int) -> DataFrame:
+    """Byte ranges (row_key, start, stop) around ``grams`` that earlier documents hold.
+
+    Each string of ``min_bytes`` bytes goes to the partition of its two hashes.  Equal
+    strings of a run are settled before that: only those of the smallest document
+    are sent to be compared, so a string in all texts has one document per run there.
+    """
+
+    def settled(parts: list[tuple[np.ndarray, ...]]) -> dict:
+        doc, key, start, x, y = (np.concatenate(p) for p in zip(*parts))
+        order = np.lexsort((doc, y, x))
+        new = np.ones(len(order), bool)
+        new[1:] = (x[order][1:] != x[order][:-1]) | (y[order][1:] != y[order][:-1])
+        copy = np.empty(len(order), bool)
+        copy[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        # Copies next to each other make one range, which is dealt out evenly.
+        edge = np.ones(len(doc), bool)
+        edge[1:] = ~(copy[1:] & copy[:-1] & (key[1:] == key[:-1]) & (start[1:] == start[:-1] + 1))
+        first = np.flatnonzero(edge)
+        last = np.append(first[1:], len(doc)) - 1
+        doc, key, copy, begin = doc[first], key[first], copy[first], start[first]
+        x = np.where(copy, mix(key.view(np.uint64) ^ mix(begin.view(np.uint64))), x[first])
+        return {"x": x.view(np.int64), "y": y[first].view(np.int64), "row_key": key,
+                "doc_id": pa.array(doc, mask=key >> KEY_BITS == doc), "start": begin,
+                "stop": start[last] + min_bytes, "copy": copy}
+
+    def cut(batch: pa.RecordBatch) -> Iterator[dict]:
+        keys = batch.column("row_key").to_numpy()
+        ids = batch.column("doc_id").to_numpy()
+        parts, size = [], 0
+        for first, _, data, offsets in text_slices(batch.column("text")):
+            starts, stops, _, gram = marked_runs(data, offsets, min_bytes)
+            common = np.isin(gram, grams)
+            starts, strings = starts[common], (stops - starts + 1)[common]
+            if not len(starts):
+                continue
+            start = np.arange(strings.sum()) + np.repeat(
+                starts - (np.cumsum(strings) - strings), strings)
+            text = np.searchsorted(offsets, start, side="right") - 1
+            words = words_at_every_byte(data)
+            parts.append((ids[first + text], keys[first + text], start - offsets[text],
+                          span_hashes(data, start, start + min_bytes),
+                          mix(words[start] * np.uint64(0x9E3779B97F4A7C15)
+                              + mix(words[start + min_bytes - WORD]))))
+            size += len(start)
+            if size >= STRINGS:
+                yield settled(parts)
+                parts, size = [], 0
+        if parts:
+            yield settled(parts)
+
+    strings = map_batches(docs.select("row_key", "doc_id", "text"), cut,
+                          "x long, y long, row_key long, doc_id long, start long, stop long, "
+                          "copy boolean")
+    doc = F.coalesce("doc_id", F.shiftright("row_key", KEY_BITS))
+    first = F.min(F.when(~F.col("copy"), doc)).over(Window.partitionBy("x", "y"))
+    return (strings.withColumn("first", first).filter(F.col("copy") | (doc > F.col("first")))
+            .select("row_key", "start", "stop"))
+
+
 def _row_key() -> Column:
     """A number for each (doc_id, text): short for ordinary ids, so it packs well."""
     packed = F.shiftleft("doc_id", KEY_BITS) + F.pmod(F.xxhash64("text"), F.lit(1 << KEY_BITS))
@@ -280,7 +377,8 @@ def _whole_copies(docs: DataFrame, min_bytes: int) -> DataFrame:
             .select("row_key", F.lit(0).cast("long").alias("start"), "stop").distinct())
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES,
+                             most_contexts: int = MOST_CONTEXTS) -> DataFrame:
     """Texts of ``docs (doc_id, text)`` without what documents of smaller id hold.
 
     Returns doc_id, n_bytes, kept (the remaining UTF-8 bytes) and removed, the
@@ -288,6 +386,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     input, not on what is left.  A null text counts as empty; texts shorter than
     ``min_bytes`` stay whole; rows with one doc_id do not remove each other's
     passages; rows without a doc_id are left out and other columns are ignored.
+    ``most_contexts`` bounds the buckets and does not change the result.
     """
     if not GRAM + 2 * WORD <= min_bytes < 1 << 12:
         raise ValueError(f"min_bytes must lie between {GRAM + 2 * WORD} and {(1 << 12) - 1}")
@@ -295,14 +394,12 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     copies = cut_lineage(_whole_copies(docs, min_bytes), "copies")
     fresh = docs.join(copies, "row_key", "left_anti")
 
+    common = common_grams(fresh, min_bytes, most_contexts)
+
     def marks(data, offsets):
-        starts, _, _, gram = marked_runs(data, offsets, min_bytes)
-        text = np.searchsorted(offsets, starts, side="right") - 1
-        order = np.lexsort((gram, text))
-        gram, text = gram[order], text[order]
-        new = np.ones(len(gram), bool)
-        new[1:] = (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])
-        return gram[new], text[new]
+        gram, text = text_marks(data, offsets, min_bytes)
+        rare = ~np.isin(gram, common)
+        return gram[rare], text[rare]
 
     shared = (shared_items(fresh.select(F.col("row_key").alias("doc_id"), "text"), marks)
               .groupBy(F.col("doc_id").alias("row_key"))
@@ -311,6 +408,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     marked = docs.join(shared, "row_key", "left").withColumn(
         "items", F.coalesce("items", F.array().cast("array<long>")))
     spans = _copied_spans(_contexts(marked, min_bytes), min_bytes)
+    if len(common):
+        spans = spans.union(_copied_strings(docs, common, min_bytes))
     spans = spans.union(copies).groupBy("row_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 

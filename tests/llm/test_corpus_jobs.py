@@ -82,13 +82,15 @@ def test_sets_link_from_needed_overlap_on():
                 assert jaccard_join.needed_overlap(n, m) == min(links)
 
 
-def test_passages_of_earlier_documents_go(docs, texts):
+@pytest.mark.parametrize("most_contexts", [repeated_passages.MOST_CONTEXTS, 12, 1])
+def test_passages_of_earlier_documents_go(docs, texts, most_contexts):
     first: dict[bytes, int] = {}
     coded = {k: (texts[k] or "").encode() for k in sorted(texts)}
     for k, data in coded.items():
         for p in range(len(data) - 49):
             first.setdefault(data[p:p + 50], k)
-    found = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    found = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(
+        docs, most_contexts=most_contexts).collect()}
     assert len(found) == len(texts)
     for k, data in coded.items():
         gone = {q for p in range(len(data) - 49) if first[data[p:p + 50]] < k
@@ -97,6 +99,28 @@ def test_passages_of_earlier_documents_go(docs, texts):
         assert sum(s["stop"] - s["start"] for s in found[k]["removed"]) == len(gone)
 
 
+def test_a_common_passage_fills_no_bucket(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefgh ", k=120))
+    table = spark.createDataFrame(
+        [(k, "".join(rng.choices("ijklmnop ", k=90)) + passage) for k in range(300)],
+        "doc_id long, text string")
+    buckets, contexts = [], repeated_passages._contexts
+
+    def seen(*args):
+        found = contexts(*args)
+        buckets.extend(found.filter("octet_length(context) > 0")
+                       .groupBy(repeated_passages._bucket()).count().collect())
+        return found
+
+    monkeypatch.setattr(repeated_passages, "_contexts", seen)
+    found = repeated_passages.remove_repeated_passages(table, most_contexts=100).collect()
+    assert max((r["count"] for r in buckets), default=0) < 100
+    # Beside the passage, a few own bytes can match those of an earlier text by chance.
+    assert all(len(r["kept"]) == 210 if r["doc_id"] == 0 else 80 < len(r["kept"]) <= 90
+               for r in found)
+
+
 def test_token_counts_equal_the_tokenizer(docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER)
