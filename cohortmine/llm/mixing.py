@@ -128,11 +128,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def apply_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each as often as its taken words make up whole texts."""
-    taken = (mix_sources(docs).groupBy("doc_id")
+    """``docs`` as the mix takes them: each as often as its taken words make up whole texts.
+
+    Null, empty and blank texts are left out.  Rows without an id are told apart by
+    text and source.
+    """
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text", "source")))
+    taken = (mix_sources(keyed.select(F.col("_key").alias("doc_id"), "text", "source"))
+             .filter("size > 0").groupBy(F.col("doc_id").alias("_key"))
              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
              .filter("_times > 0"))
-    return (docs.join(taken, "doc_id")
+    return (keyed.filter(F.col("text").rlike(WORD)).join(taken, "_key")
             .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(docs.columns))
 

@@ -238,6 +238,15 @@ def test_mix_follows_its_targets(docs, texts):
         assert taken[name] == pytest.approx(words, rel=0.05)
 
 
+def test_applied_mix_takes_rows_without_ids_and_no_blank_texts(spark):
+    rows = [(None if k % 2 else k, f"word{k} " * 20, "s") for k in range(40)]
+    odd = [(None, None, "s"), (None, "", "s"), (100, " \n", "s"), (101, None, None)]
+    table = spark.createDataFrame(rows + odd, "doc_id long, text string, source string")
+    found = mixing.apply_mix(table).collect()
+    # A single source is taken once as a whole.
+    assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+
+
 def test_full_sources_pass_their_excess_on(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 90)],
                                   "source string, source_size long")
