@@ -275,7 +275,16 @@ def run_link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, that with the smallest id."""
-    groups = link_similar_documents(docs)
-    drop = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(drop, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each component, that with the smallest id.
+
+    Rows are numbered first, so rows that repeat an id or have none count as
+    documents of their own; a row without an id stays only if its component has no other.
+    The numbers are written with the rows, because a second reading may number them anew.
+    """
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = link_similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
+            .join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+                 .alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)

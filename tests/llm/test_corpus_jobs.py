@@ -73,6 +73,16 @@ def test_similar_documents_match_all_pairs(docs, texts):
     assert found == {k: (len(sets[k]), component[k]) for k in sets}
 
 
+def test_one_row_of_each_similar_group_stays(spark):
+    first, second = (" ".join(f"{x}{k}" for k in range(40)) for x in "ab")
+    rows = [(7, first), (7, first), (None, first), (5, first + " end"), (None, second),
+            (None, second), (9, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = jaccard_join.keep_one_of_similar(table).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(5, first + " end"), (None, second), (9, None), (None, "")], key=str)
+
+
 def test_sets_link_from_needed_overlap_on():
     for n in range(1, 40):
         for m in range(1, 40):
