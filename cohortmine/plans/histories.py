@@ -59,7 +59,13 @@ def _cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_collect_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every patient's coded events as parallel arrays in history order."""
+    """Every patient's coded events as parallel arrays in history order.
+
+    A patient's row is as large as the history.  Events that lost their patient id share
+    the blank one and make one row, which grows with the table; for registries where that
+    exceeds a task's memory use ``run_widen_histories`` (the first events only) or filter
+    the blank id before ``collect_histories``.
+    """
     hist = collect_histories(_coded(spark, tables_dir))
     return hist.select(KEY, F.size("history").alias("n_events"), *history_fields("history"))
 
@@ -73,7 +79,11 @@ def run_filter_history_length(spark: SparkSession, tables_dir: str,
 
 def run_flag_event_gaps(spark: SparkSession, tables_dir: str,
                         min_gap_months: int = 3) -> DataFrame:
-    """One spacing flag per adjacent pair, for histories of two or more events."""
+    """One spacing flag per adjacent pair, for histories of two or more events.
+
+    The row of the blank patient id grows with the table, as in ``run_collect_histories``;
+    ``run_history_gap_summary`` counts the same flags in one bounded row per patient.
+    """
     hist = collect_histories(_coded(spark, tables_dir)).filter(F.size("history") >= 2)
     return hist.select(KEY, gap_flags("history", min_gap_months).alias("flags"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from cohortmine.functions.columns import parse_int
 from cohortmine.sources.tables import type_cohort_export
 
 
@@ -31,12 +32,29 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: StructType | str | N
     return df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
 
 
-def read_cohort_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Folder of header CSVs of the wide cohort, every column as text, typed."""
-    df = spark.read.options(**CSV_FORMAT).option("inferSchema", False).csv(path)
+def read_cohort_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Folder of header CSVs of the wide cohort, every column as text, typed.
+
+    ``line_breaks`` allows them inside quoted cells; a file is then read by one task.
+    """
+    df = (spark.read.options(**CSV_FORMAT).option("inferSchema", False)
+          .option("multiLine", line_breaks).csv(path))
     return type_cohort_export(df)
 
 
+def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Lookup CSV with the columns code and description, in any order and letter case.
+
+    Labels keep their blanks, quotes and line breaks; an empty label is NULL, and so is a
+    code that is no whole number.
+    """
+    cells = spark.read.options(**CSV_FORMAT).option("multiLine", True).csv(path)
+    cells = cells.toDF(*[c.strip().lower() for c in cells.columns])
+    return cells.select(parse_int("code").alias("code"),
+                        F.when(F.col("description") != "", F.col("description"))
+                        .alias("description"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Header CSV files under ``path`` with an explicit schema, blanks kept."""
     return (spark.read.options(**CSV_FORMAT).schema(schema)

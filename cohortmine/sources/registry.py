@@ -60,6 +60,11 @@ def read_registry_text(spark: SparkSession, paths: str | Sequence[str]) -> DataF
                     F.col("_metadata.file_modification_time").alias("received_at")))
 
 
+def drop_byte_order_marks(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Remove byte-order marks that open a line, which would shift its positions."""
+    return lines.withColumn(value, F.regexp_replace(value, "^\ufeff+", ""))
+
+
 def decode_fixed_width(lines: DataFrame,
                        layout: Sequence[tuple[str, int, int]] = RECORD_LAYOUT,
                        value: str = "value",
