@@ -9,6 +9,7 @@ from the session so that a cluster points them at shared storage.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,20 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def shared_output_path(spark: SparkSession, name: str) -> str:
+    """Like ``output_path``, for files that tasks write and read by themselves.
+
+    On a cluster the default warehouse is a folder of its own on every machine, where
+    other machines would not find such files, so it is refused there.
+    """
+    root = output_root(spark)
+    default = f"{os.getcwd()}/spark-warehouse"
+    if root.removeprefix("file:").replace("//", "/") == default and not _runs_on_one_machine(spark):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to a folder "
+                         "that all machines of the cluster share")
+    return f"{root}/{name}"
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, if any."""
     root = _conf(spark, CHECKPOINT_DIR_CONF)

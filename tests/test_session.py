@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from cohortmine import session
 from cohortmine.session import LineageScope, checkpoint_root, cut_lineage, sized_conf
 
 
@@ -38,3 +41,14 @@ def test_lineage_scope_removes_only_its_own_folders(spark):
         assert len(made) == 1
     assert not [p for p in os.listdir(root) if p.startswith("scoped-")]
     assert keep.count() == 3
+
+
+def test_files_of_tasks_need_a_shared_folder_on_clusters(spark, monkeypatch):
+    assert session.shared_output_path(spark, "x") == session.output_path(spark, "x")
+    monkeypatch.setattr(session, "output_root", lambda spark: f"file:{os.getcwd()}/spark-warehouse")
+    assert session.shared_output_path(spark, "x").endswith("spark-warehouse/x")
+    monkeypatch.setattr(session, "_runs_on_one_machine", lambda spark: False)
+    with pytest.raises(ValueError, match="share"):
+        session.shared_output_path(spark, "x")
+    monkeypatch.setattr(session, "output_root", lambda spark: "hdfs://store/out")
+    assert session.shared_output_path(spark, "x") == "hdfs://store/out/x"
