@@ -20,12 +20,17 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmine.session import cut_lineage, output_path
+from cohortmine.session import cut_lineage, shared_output_path
 
 # Payloads from this size on are stored once.
 REVISIT_BYTES = 100
 FRAME_BYTES = 1 << 20
+# An archive ends after so many compressed bytes or records, whichever comes first.
 ARCHIVE_BYTES = 256 << 20
+ARCHIVE_RECORDS = 50_000
+# Payloads that one task reads back, and those that it returns at a time.
+READ_BYTES = 64 << 20
+PIECE_BYTES = 4 << 20
 LEVEL = 3
 
 SKIPPABLE_MAGIC = 0x184D2A5E
@@ -161,6 +166,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     and other columns are ignored.  The returned table (page_id, record_type,
     refers_to, archive, frame, offset, length) names only files that are whole; a
     task that runs again writes new files, and those of its lost attempt stay unnamed.
+    A task holds one frame and the addresses of one archive at a time; a record is never
+    cut, so a very long page makes a frame of its own.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.filter("page_id IS NOT NULL").select(
@@ -193,7 +200,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 frame, offset = writer.add(record)
                 rows.append((page.as_py(), "response" if refers_to is None else "revisit",
                              refers_to, writer.name, frame, offset, len(record)))
-                if writer.written >= ARCHIVE_BYTES:
+                if writer.written >= ARCHIVE_BYTES or len(rows) >= ARCHIVE_RECORDS:
                     yield finish()
                     writer, rows = None, []
         if writer:
@@ -206,14 +213,21 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_records(addresses: DataFrame, folder: str) -> DataFrame:
     """Fetch records by address: page_id, record_type, refers_to, payload_digest, payload.
 
-    A revisit has an empty payload; its digest is that of the page it refers to.
-    Each frame is fetched and unpacked once.
+    A revisit has an empty payload; its digest is that of the page it refers to.  Each
+    frame is fetched and unpacked once.  The work is dealt by the bytes to be read, so
+    ``addresses`` is best a written table: it is read twice.  Payloads are returned a few
+    megabytes at a time.
     """
 
+    def piece(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*found), (
+                pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()))],
+            ["page_id", "record_type", "refers_to", "payload_digest", "payload"])
+
     def read(batches):
-        open_archive, reader = None, None
+        open_archive, reader, found, size = None, None, [], 0
         for batch in batches:
-            found = []
             for archive, frame, offset, length in zip(
                     *(batch.column(n).to_pylist() for n in (
                         "archive", "frame", "offset", "length"))):
@@ -224,16 +238,18 @@ def read_records(addresses: DataFrame, folder: str) -> DataFrame:
                 found.append((int(fields["WARC-Record-ID"][10:-1]), fields["WARC-Type"],
                               int(refers_to[10:-1]) if refers_to else None,
                               fields["WARC-Payload-Digest"].partition(":")[2], body))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*found), (
-                        pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()))],
-                    ["page_id", "record_type", "refers_to", "payload_digest", "payload"])
+                size += length
+                if size >= PIECE_BYTES:
+                    yield piece(found)
+                    found, size = [], 0
+        if found:
+            yield piece(found)
 
-    in_order = addresses.repartition("archive", "frame").sortWithinPartitions(
-        "archive", "frame", "offset")
-    return in_order.mapInArrow(read, "page_id long, record_type string, refers_to long, "
-                                      "payload_digest string, payload binary")
+    total = addresses.agg(F.sum("length")).first()[0] or 0
+    in_order = addresses.repartition(1 + total // READ_BYTES, "archive", "frame")
+    return in_order.sortWithinPartitions("archive", "frame", "offset").mapInArrow(
+        read, "page_id long, record_type string, refers_to long, payload_digest string, "
+              "payload binary")
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
@@ -258,5 +274,5 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
 
 def run_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every page of the table into the session's output folder, and check it."""
-    folder = output_path(spark, f"web_archives/{uuid.uuid4().hex}")
+    folder = shared_output_path(spark, f"web_archives/{uuid.uuid4().hex}")
     return archive_pages(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)

@@ -232,6 +232,27 @@ def test_archives_give_every_page_back(spark, docs, texts):
     assert len(first) < len(found) == len(texts)
 
 
+def test_long_pages_are_read_in_small_pieces(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_RECORDS", 7)
+    monkeypatch.setattr(warc, "READ_BYTES", 1 << 20)
+    # Made-up pages of 60 KB that hardly compress, one of 3 MB, and a page landed twice.
+    table = spark.range(120, numPartitions=2).selectExpr(
+        "id page_id", "'u' url", "array_join(transform(sequence(1, if(id = 5, 48000, 940)), "
+        "k -> sha2(concat(id, ':', k), 256)), '') html")
+    table = table.unionByName(table.filter("page_id = 7"))
+    folder = output_path(spark, "long_pages")
+    addresses = spark.createDataFrame(warc.write_archives(table, folder).collect(), warc.ADDRESS)
+    assert addresses.groupBy("archive").count().filter("count > 7").count() == 0
+    records = warc.read_records(addresses, folder)
+    assert records.rdd.getNumPartitions() >= 10
+    tasks = records.selectExpr("spark_partition_id() task", "octet_length(payload) size").groupBy(
+        "task").sum("size").collect()
+    assert len(tasks) >= 5 and len({r["task"] for r in tasks}) == len(tasks)
+    assert records.filter("record_type = 'response'").count() == 121
+    assert records.join(table, "page_id").filter(
+        "record_type = 'response' AND decode(payload, 'utf-8') <> html").count() == 0
+
+
 def test_mix_follows_its_targets(docs, texts):
     rows = mixing.mix_sources(docs).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(
