@@ -12,12 +12,13 @@ item's side of the sketch:
   search misses nothing.
 * Candidates are then verified by counting the item's shingles in the document.
 
-Items travel to the tasks in blocks of bounded size; documents are read in place
-and never shuffled.
+Items travel to the tasks in blocks of bounded size, each of which the driver drops
+before it makes the next; documents are read in place and never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -27,10 +28,11 @@ from pyspark.sql import functions as F
 
 from cohortmine.llm.repeats import distinct_documents
 from cohortmine.llm.text_arrays import map_batches, shingle_sets, text_buffer, text_slices
+from cohortmine.session import cut_lineage
 
 PERCENT = 80
 # Items are searched in blocks of about this many bytes of text.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 _FILTER_BITS = 20
 
@@ -76,6 +78,27 @@ class ItemIndex:
         return text[held], item[held], found[held]
 
 
+def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes over all of ``items (item_id, text)``, one bounded block at a time.
+
+    ``items`` is a written table; texts must be distinct, or copies would fill one block.
+    """
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    for block in range(blocks):
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows])
+
+
+def distinct_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each different item text under its smallest id, and all ids by that id."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(
+        "item_id IS NOT NULL AND text IS NOT NULL")
+    first = items.groupBy("text").agg(F.min("item_id").alias("first"))
+    members = items.join(first, "text").select("first", "item_id")
+    return cut_lineage(first.select(F.col("first").alias("item_id"), "text"), "items"), members
+
+
 def find_leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
@@ -83,38 +106,49 @@ def find_leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ignored.  Returns doc_id, item_id, item_shingles and found_shingles.  Null,
     empty and blank texts match nothing.  An item of fewer than five words is
     found only in a document of exactly those words.  Repeated rows on either
-    side give repeated results; rows without an id are left out.
+    side give repeated results; rows without an id are left out.  Texts are searched
+    whole, however long they are.
     """
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(
-        "item_id IS NOT NULL AND text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
     docs = distinct_documents(docs)
-    schema = "doc_id long, item_id long, item_shingles long, found_shingles long"
-
-    def search(block: int) -> DataFrame:
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = rows.collect()
-        index = ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows])
+    schema = "doc_id long, first long, item_shingles long, found_shingles long"
 
+    def search(index: ItemIndex) -> DataFrame:
         def scan(batch):
             ids = batch.column("doc_id").to_numpy()
             for first, end, data, offsets in text_slices(batch.column("text")):
                 hashes, text = shingle_sets(data, offsets)
                 sizes = np.bincount(text, minlength=end - first)
                 text, item, found = index.search(hashes, text, sizes)
-                yield {"doc_id": ids[first + text], "item_id": index.ids[item],
+                yield {"doc_id": ids[first + text], "first": index.ids[item],
                        "item_shingles": index.sizes[item], "found_shingles": found}
 
-        return map_batches(docs, scan, schema)
+        return cut_lineage(map_batches(docs, scan, schema), "leaks")
 
-    return reduce(DataFrame.union, map(search, range(blocks)))
+    different, members = distinct_items(items)
+    found = reduce(DataFrame.union, map(search, item_blocks(different)))
+    return found.join(members, "first").select(
+        "doc_id", "item_id", "item_shingles", "found_shingles")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaked = find_leaked_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Each row is judged by its own text: rows without an id or with a repeated one are no
+    exception.  Null and empty texts hold nothing and stay.
+    """
+    different, _ = distinct_items(items)
+    for number, index in enumerate(item_blocks(different)):
+        def keep(batches, index=index):
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                for first, end, data, offsets in text_slices(batch.column("text")):
+                    hashes, text = shingle_sets(data, offsets)
+                    sizes = np.bincount(text, minlength=end - first)
+                    clean[first + index.search(hashes, text, sizes)[0]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = (cut_lineage(docs, "clean") if number else docs).mapInArrow(keep, docs.schema)
+    return docs
 
 
 def run_find_leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmine.llm.held_out import is_held_out
 from cohortmine.llm.text_arrays import map_batches, text_slices
+from cohortmine.session import cut_lineage
 
-# The classifiers learn from about this many texts of each language.
+# The classifiers learn from this many different texts of each language, at most.
 SAMPLE_PER_LANGUAGE = 1000
 FEATURES = 4096
 UNKNOWN = "und"
@@ -28,6 +29,9 @@ AMBIGUOUS_MARGIN = 0.2
 # A text may lie twice as far from its codeword as 99 percent of the labelled texts
 # with as many different grams, and this much more.  Knowing nothing is a distance of 0.69.
 DISTANCE_ROOM = 0.15
+# Bounds where no labelled text is left to measure distances on: levels of evidence, and the
+# largest distance at each.  Longer texts must come closer.
+UNMEASURED_BOUNDS = [3, 7], [0.69, 0.35]
 # Labelled texts are also measured by beginnings of so many characters.
 BEGINNINGS = tuple(2 ** k for k in range(2, 12))
 # Texts are compared with codewords in slices of this many bytes.
@@ -115,17 +119,19 @@ class CodeClassifier:
 def labelled_sample(docs: DataFrame) -> DataFrame:
     """A bounded sample (lang, text) of the rows of ``docs`` that are not held out.
 
-    Takes about ``SAMPLE_PER_LANGUAGE`` texts for each value of ``lang``, picked by
-    a hash of the text; empty when no row has both a text and a language.
+    Takes the ``SAMPLE_PER_LANGUAGE`` texts of smallest hash for each value of ``lang``, or
+    all where there are fewer.  Copies of a text count once, however many there are.
+    Empty when no row has both a text and a language.
     """
-    rows = docs.filter(~is_held_out()).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return rows.select("lang", "text")
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items()
-                           for x in (lang, min(1.0, SAMPLE_PER_LANGUAGE / n))))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    return rows.filter(chance < share[F.col("lang")]).select("lang", "text")
+    rows = (docs.filter(~is_held_out()).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+            .select("lang", "text", F.xxhash64("text").alias("hash")))
+    # Picked by hash alone, so that texts themselves are only moved once they are few.
+    first = Window.partitionBy("lang").orderBy("hash")
+    picked = (rows.select("lang", "hash").distinct()
+              .withColumn("place", F.row_number().over(first))
+              .filter(F.col("place") <= SAMPLE_PER_LANGUAGE).drop("place"))
+    return (rows.join(F.broadcast(cut_lineage(picked, "sample")), ["lang", "hash"])
+            .groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "text"))
 
 
 def fit_classifier(sample: DataFrame) -> CodeClassifier | None:
@@ -219,7 +225,8 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     labelled texts of the same evidence: noise, languages that no label names, and
     texts between two languages.  A text of a few letters stays, as labelled ones of
     that size are no clearer.  With a single label there is nothing to tell apart,
-    and every text with a letter stays.
+    and every text with a letter stays.  Where too few texts are labelled to measure any,
+    fixed bounds hold.
     """
     docs = docs.filter(F.col("text").rlike("\\p{L}"))
     sample = labelled_sample(docs)
@@ -229,7 +236,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
         return docs
     levels, bounds = distance_bounds(sample.filter(measured), classifier)
     if not levels:
-        return docs
+        levels, bounds = UNMEASURED_BOUNDS
 
     def keep(batches):
         for batch in batches:

@@ -27,10 +27,10 @@ TOKENIZER = "piece_bpe_32k.model"
 WINDOW_WORDS = 8
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-# A text may have this share of its language's median characters per token, or more.
+# A text may have this share of the characters per token usual in its language, or more.
 LEAST_OF_USUAL = 0.91
-# Languages with fewer texts that pass the base rules are judged by script alone.
-FEWEST_TEXTS = 50
+# The script's usual value counts as much as so many texts of the language.
+SCRIPT_WEIGHT = 25
 
 # Scripts by the lead bytes of their letters in UTF-8, first and last.
 SCRIPTS = {
@@ -43,16 +43,16 @@ SCRIPTS = {
     "east asian": [(0xE3, 0xED)],
 }
 # Bands by script: least characters per token, largest share of byte tokens, least
-# entropy in bits.  A text of few tokens cannot have much entropy, so the last
-# bound is that share of the entropy of all-different tokens.
+# entropy in bits, usual characters per token.  A text of few tokens cannot have much
+# entropy, so that bound is a share of the entropy of all-different tokens.
 BANDS = {
-    "latin": (1.6, 0.10, 0.45),
-    "greek": (1.0, 0.20, 0.40),
-    "cyrillic": (1.3, 0.10, 0.45),
-    "hebrew": (0.8, 0.40, 0.35),
-    "arabic": (0.8, 0.40, 0.35),
-    "south asian": (0.3, 0.95, 0.25),
-    "east asian": (0.4, 0.80, 0.35),
+    "latin": (1.6, 0.10, 0.45, 2.4),
+    "greek": (1.0, 0.20, 0.40, 1.4),
+    "cyrillic": (1.3, 0.10, 0.45, 1.9),
+    "hebrew": (0.8, 0.40, 0.35, 1.1),
+    "arabic": (0.8, 0.40, 0.35, 1.1),
+    "south asian": (0.3, 0.95, 0.25, 0.5),
+    "east asian": (0.4, 0.80, 0.35, 0.7),
 }
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -145,7 +145,7 @@ def tokenizer_fit(model: sentencepiece.SentencePieceProcessor, texts: list[str |
 
 
 def judge_quality(docs: DataFrame, model_path: str,
-                  bands: dict[str, tuple[float, float, float]] | None = None) -> DataFrame:
+                  bands: dict[str, tuple[float, float, float, float]] | None = None) -> DataFrame:
     """Statistics and verdict for each document of ``docs (doc_id, text, lang)``.
 
     Returns doc_id; n_words, word_chars (code points in words), n_symbols,
@@ -154,12 +154,12 @@ def judge_quality(docs: DataFrame, model_path: str,
     or over 30 percent of them repeated); kept; and what ``kept`` rests on: script,
     chars_per_token, byte_share, token_entropy and variety.  ``model_path`` is a
     SentencePiece file that every worker can read; ``bands`` replaces those of
-    single scripts.  Null, empty and blank texts have no words and fail; a null
-    ``lang`` leaves the script's band.  Repeated rows and rows without an id stay;
+    single scripts.  A very long text is tokenized by itself.  Null, empty and blank texts have no words and fail; a null
+    ``lang`` is judged by what is usual in the script.  Repeated rows and rows without an id stay;
     other columns are ignored.
     """
     scripts = [*SCRIPTS, "none"]
-    limits = np.array([(BANDS | (bands or {})).get(s, (0.0, 1.0, 0.0)) for s in scripts])
+    limits = np.array([(BANDS | (bands or {})).get(s, (0.0, 1.0, 0.0, 0.0)) for s in scripts])
 
     def measure(batch):
         for first, end, data, offsets in text_slices(batch.column("text")):
@@ -169,7 +169,7 @@ def judge_quality(docs: DataFrame, model_path: str,
                                    batch.column("text").slice(first, end - first).to_pylist(),
                                    characters[offsets[1:]] - characters[offsets[:-1]])
             script = main_scripts(data, offsets)
-            least_chars, most_bytes, least_variety = limits[script].T
+            least_chars, most_bytes, least_variety, usual = limits[script].T
             yield found | {
                 "doc_id": batch.column("doc_id").slice(first, end - first),
                 "lang": batch.column("lang").slice(first, end - first),
@@ -177,19 +177,24 @@ def judge_quality(docs: DataFrame, model_path: str,
                     100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * found["n_words"]),
                 "in_band": (found["chars_per_token"] >= least_chars)
                 & (found["byte_share"] <= most_bytes) & (found["variety"] >= least_variety),
-                "script": pa.array([scripts[k] for k in script])}
+                "script": pa.array([scripts[k] for k in script]), "script_usual": usual}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     measured = cut_lineage(map_batches(
         docs.select("doc_id", "text", "lang"), measure,
         f"doc_id {kind}, lang string, n_words long, word_chars long, n_symbols long, "
         "n_dup_lines long, n_repeat_words long, base_failed boolean, in_band boolean, "
-        "script string, chars_per_token double, byte_share double, token_entropy double, "
+        "script string, script_usual double, chars_per_token double, byte_share double, token_entropy double, "
         "variety double"), "quality")
     usual = (measured.filter("NOT base_failed").groupBy("lang")
              .agg(F.percentile_approx("chars_per_token", 0.5).alias("usual"),
-                  F.count("*").alias("texts")).filter(F.col("texts") >= FEWEST_TEXTS))
-    near = F.col("chars_per_token") >= LEAST_OF_USUAL * F.coalesce("usual", F.lit(0.0))
+                  F.count("*").alias("texts")))
+    # Written first, so that Spark knows its size and broadcasts it if it is small.
+    usual = cut_lineage(usual, "languages")
+    texts = F.coalesce("texts", F.lit(0))
+    expected = (texts * F.coalesce("usual", F.lit(0.0)) + SCRIPT_WEIGHT * F.col("script_usual")
+                ) / (texts + SCRIPT_WEIGHT)
+    near = F.col("chars_per_token") >= LEAST_OF_USUAL * expected
     return measured.join(usual, "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & F.col("in_band") & near).alias("kept"),
