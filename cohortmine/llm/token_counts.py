@@ -3,7 +3,9 @@
 Texts are cut into pre-tokens, and each distinct pre-token is encoded once per
 batch.  Their symbols lie in one ragged NumPy array.  In every step each sequence
 applies its own lowest-ranked pair, wherever it occurs, and all sequences do so
-together; what survives when no pair is left is the number of tokens.
+together; what survives when no pair is left is the number of tokens.  A very long word
+would keep the others waiting for thousands of steps, so it is merged by itself, in steps
+that touch only the places they merge.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +28,8 @@ TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 # Counts of this many distinct pre-tokens are remembered by each Python worker.
 REMEMBERED = 500_000
+# Pre-tokens of more bytes are merged by themselves.
+LONG_WORD = 8192
 
 # The split pattern of byte-level BPE vocabularies of this family.
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -90,6 +95,57 @@ class MergeCounter:
             symbols, sequence = symbols[keep], sequence[keep]
         return total
 
+    def count_long(self, data: np.ndarray) -> int:
+        """Tokens of one long byte sequence.
+
+        The places of each pair are kept by its rank, so a step touches only those that it
+        merges, and time grows with the length and not with its square.
+        """
+        none, size = len(self.pairs), len(data)
+        # Symbols 1 to size form a chain; -1 on either side pairs with nothing.
+        symbols = np.concatenate([[-1], self.byte_ids[data], [-1]])
+        after, before = np.arange(1, size + 3), np.arange(-1, size + 1)
+        places: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def rank_of(at: np.ndarray) -> np.ndarray:
+            pair = (symbols[at] << 32) | symbols[after[at]]
+            found = np.minimum(np.searchsorted(self.pairs, pair), none - 1)
+            return np.where(self.pairs[found] == pair, self.ranks[found], none)
+
+        def note(at: np.ndarray) -> None:
+            rank = rank_of(at)
+            order = np.argsort(rank, kind="stable")
+            order = order[:np.searchsorted(rank, none, sorter=order)]
+            at, rank = at[order], rank[order]
+            first = np.flatnonzero(np.diff(rank, prepend=-1))
+            for r, part in zip(rank[first].tolist(), np.split(at, first[1:])):
+                if r not in places:
+                    places[r] = []
+                    heappush(ranks, r)
+                places[r].append(part)
+
+        note(np.arange(1, size))
+        left = size
+        while ranks:
+            lowest = heappop(ranks)
+            at = np.unique(np.concatenate(places.pop(lowest)))
+            at = at[symbols[at] >= 0]
+            at = at[rank_of(at) == lowest]
+            if not len(at):
+                continue
+            # In a run such as "aaaa" every other place starts a pair.
+            apart = np.append(True, after[at[:-1]] != at[1:])
+            start = np.maximum.accumulate(np.where(apart, np.arange(len(at)), 0))
+            at = at[(np.arange(len(at)) - start) % 2 == 0]
+            gone = after[at]
+            symbols[at], symbols[gone] = self.merged[lowest], -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            left -= len(at)
+            note(np.unique(np.concatenate([before[at], at])))
+        return left
+
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text; strings of special tokens count as one, nulls as none."""
         totals, cut = [0] * len(texts), []
@@ -101,14 +157,21 @@ class MergeCounter:
             cut.append([w for part in parts for w in self.pre_token.findall(part)])
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [w for w in set().union(*cut) if w not in self.known]
+        new, long = [], []
+        for word in set().union(*cut) - self.known.keys():
+            (new if len(data := word.encode()) <= LONG_WORD else long).append((word, data))
+        for word, data in long:
+            self.known[word] = self.count_long(np.frombuffer(data, np.uint8))
         if new:
-            coded = [w.encode() for w in new]
+            words, coded = zip(*new)
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
             data = np.frombuffer(b"".join(coded), np.uint8)
-            self.known.update(zip(new, self.count_sequences(data, lengths).tolist()))
+            self.known.update(zip(words, self.count_sequences(data, lengths).tolist()))
         known = self.known.__getitem__
-        return [n + sum(map(known, words)) for n, words in zip(totals, cut)]
+        totals = [n + sum(map(known, words)) for n, words in zip(totals, cut)]
+        for word, _ in long:  # remembering these would take their own size in memory
+            del self.known[word]
+        return totals
 
 
 @lru_cache(maxsize=2)
