@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortmine.llm.held_out import is_held_out
 from cohortmine.llm.text_arrays import (distinct_per_text, map_batches, span_hashes, text_slices,
                                         word_bounds)
+from cohortmine.session import cut_lineage
 
 # The model learns from at most this many labelled texts.
 SAMPLE_ROWS = 20_000
@@ -46,23 +47,20 @@ def hashed_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 class FactorizationMachine:
     """Linear weights and pairwise factors of the terms that matter."""
 
-    def __init__(self, terms: np.ndarray, text: np.ndarray, toxic: np.ndarray,
+    def __init__(self, chosen: np.ndarray, slot: np.ndarray, text: np.ndarray, toxic: np.ndarray,
                  steps: int = 1000, batch: int = 256):
-        """Learn from (term, text number) pairs and a 0/1 label per text."""
+        """Learn from (place in ``chosen``, text number) pairs and a 0/1 label per text.
+
+        ``chosen`` are at most ``TERMS`` hashed terms; all others are ignored.
+        """
         rng = np.random.default_rng(11)
         share = toxic.mean()
-        seen = np.bincount(terms, minlength=1 << TERM_BITS)
-        hits = np.bincount(terms, toxic[text], minlength=1 << TERM_BITS)
-        contrast = np.abs(hits - share * seen) / np.sqrt(seen * share * (1 - share) + 1)
-        chosen = np.argsort(-contrast, kind="stable")[:TERMS]
         self.slot = np.full(1 << TERM_BITS, -1, np.int32)
-        self.slot[chosen] = np.arange(TERMS)
+        self.slot[chosen] = np.arange(len(chosen))
         self.bias = np.float32(np.log(share / (1 - share)))
         self.linear = np.zeros(TERMS, np.float32)
         self.factors = rng.normal(0, 0.02, (TERMS, FACTORS)).astype(np.float32)
 
-        slot = self.slot[terms]
-        text, slot = text[slot >= 0], slot[slot >= 0]
         bounds = np.searchsorted(text, np.arange(len(toxic) + 1))
         squares = [np.full(TERMS, 1e-2, np.float32), np.full((TERMS, FACTORS), 1e-2, np.float32)]
         for _ in range(max(1, steps * batch // len(toxic))):
@@ -95,34 +93,72 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
+def telling_terms(rows: DataFrame) -> tuple[np.ndarray, int, int]:
+    """The ``TERMS`` terms of ``rows (toxic, text)`` that tell the classes apart best.
+
+    Returns them with the number of rows and of toxic ones.  Tasks count terms per batch
+    and Spark adds the counts up, so the driver sees no more terms than it returns.
+    """
+
+    def count(batch):
+        for first, end, data, offsets in text_slices(batch.column("text")):
+            toxic = batch.column("toxic").slice(first, end - first).to_numpy()
+            terms, text = hashed_terms(data, offsets)
+            seen, place = np.unique(terms, return_inverse=True)
+            yield {"term": np.append(seen.astype(np.int64), -1),
+                   "texts": np.append(np.bincount(place, minlength=len(seen)), len(toxic)),
+                   "hits": np.append(np.bincount(place, toxic[text], len(seen)), toxic.sum())
+                   .astype(np.int64)}
+
+    counts = cut_lineage(map_batches(rows, count, "term long, texts long, hits long")
+                         .groupBy("term").agg(F.sum("texts").alias("texts"),
+                                              F.sum("hits").alias("hits")), "terms")
+    total = counts.filter("term = -1").first()
+    if total is None:
+        return np.empty(0, np.int64), 0, 0
+    share = total["hits"] / total["texts"]
+    contrast = F.abs(F.col("hits") - share * F.col("texts")) / F.sqrt(
+        F.col("texts") * share * (1 - share) + 1)
+    best = counts.filter("term >= 0").orderBy(contrast.desc(), "term").limit(TERMS)
+    return (np.array([r["term"] for r in best.collect()], np.int64), total["texts"],
+            total["hits"])
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> FactorizationMachine | float:
     """Learn ``toxic`` from labelled texts that are not held out.
 
     Uses at most ``SAMPLE_ROWS`` labels, picked by a hash of the id.  When the
-    labels hold one class only or none, returns that constant score instead.
+    labels hold one class only or none, returns that constant score instead.  Of each text
+    the driver gets only which of the ``TERMS`` chosen terms it has, however long it is.
     """
     picked = (labels.filter(~is_held_out()).filter("toxic IS NOT NULL AND doc_id IS NOT NULL")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+              .groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
     # The limit above bounds the broadcast table.
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-
-    def terms(batch):
+    rows = (docs.select("doc_id", "text").join(F.broadcast(cut_lineage(picked, "labels")), "doc_id")
+            .select("toxic", "text"))
+    chosen, texts, hits = telling_terms(rows)
+    if hits in (0, texts):
+        return float(hits > 0)
+    place = np.full(1 << TERM_BITS, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+
+    def slots(batch):
         for first, end, data, offsets in text_slices(batch.column("text")):
-            found, text = hashed_terms(data, offsets)
+            terms, text = hashed_terms(data, offsets)
+            found = place[terms]
+            text, found = text[found >= 0], found[found >= 0].astype(np.uint16)
             bounds = np.searchsorted(text, np.arange(end - first + 1))
-            found = found.astype(np.uint32)
             yield {"toxic": batch.column("toxic").slice(first, end - first),
-                   "terms": [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]}
-
-    found = map_batches(rows.select(F.col("toxic").cast("int").alias("toxic"), "text"),
-                        terms, "toxic int, terms binary").collect()
-    toxic = np.array([r["toxic"] > 0 for r in found], np.float32)
-    if not len(toxic) or toxic.min() == toxic.max():
-        return float(toxic.max(initial=0))
-    sizes = [len(r["terms"]) // 4 for r in found]
-    flat = np.frombuffer(b"".join(r["terms"] for r in found), np.uint32)
-    return FactorizationMachine(flat, np.repeat(np.arange(len(found)), sizes), toxic)
+                   "slots": [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]}
+
+    # Sorted, so that training does not depend on how rows are dealt over tasks.
+    found = sorted((bytes(r["slots"]), r["toxic"]) for r in
+                   map_batches(rows, slots, "toxic int, slots binary").collect())
+    toxic = np.array([t for _, t in found], np.float32)
+    sizes = [len(s) // 2 for s, _ in found]
+    flat = np.frombuffer(b"".join(s for s, _ in found), np.uint16).astype(np.int64)
+    return FactorizationMachine(chosen, flat, np.repeat(np.arange(len(found)), sizes), toxic)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine | float) -> DataFrame:
