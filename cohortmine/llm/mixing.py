@@ -90,16 +90,20 @@ def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
         "number", "slot", (F.col("done") + F.row_number().over(inside) - 1).alias("turn"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-                most_passes: int = MOST_PASSES) -> DataFrame:
-    """How many words of each document the mix takes, and where it first appears.
-
-    ``docs`` has doc_id, text and source; other columns are ignored.  Returns doc_id,
-    size (words), source_size, target (words to take from its source), taken (words
-    taken, repeats counted) and first_slot (null for a document left out).  Null,
-    empty and blank texts have size 0 and nothing is taken of them; a null source is
-    a source of its own.  Repeated rows are documents of their own.  The result
-    depends on the data only.
+def schedule_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
+                 most_passes: int = MOST_PASSES) -> tuple[DataFrame, DataFrame]:
+    """The mix itself: which words of which documents each slot holds.
+
+    ``docs`` has doc_id, text and source; other columns are ignored.  Returns two tables.
+    The schedule has one row per slot and document in it: slot, source, doc_id, row, first
+    (the document's word that comes first, from 0) and words.  A document that is taken
+    again appears in later slots.  In order of ``slot``, any long stretch has each source
+    close to its share of the targets.  The other table has one row per document: row,
+    doc_id, size (words), source, source_size and target (words to take from its source).
+
+    Null, empty and blank texts have size 0 and no slot; a null source is a source of its
+    own.  Repeated rows are documents of their own, told apart by ``row``.  The mix depends
+    on the data only, not on how rows are dealt over tasks.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     docs = cut_lineage(docs.select("doc_id", "source", size.alias("size")), "sizes")
@@ -112,19 +116,45 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     schedule = cut_lineage(slot_schedule(targets, -(-(total or 0) // block)), "schedule")
 
     turns = schedule.groupBy("number").agg(F.count("*").alias("turns"))
-    quotas = targets.join(turns, "number", "left").withColumn("words", F.least(
-        F.coalesce("turns", F.lit(0)) * block, most_passes * F.col("source_size")))
-    docs = docs.join(quotas, docs["source"].eqNullSafe(quotas["source"])).select(
-        "number", "doc_id", "size", "source_size", "target", "words",
+    quotas = cut_lineage(targets.join(turns, "number", "left").withColumn("quota", F.least(
+        F.coalesce("turns", F.lit(0)) * block, most_passes * F.col("source_size"))), "quotas")
+    docs = docs.withColumn("row", F.monotonically_increasing_id()).withColumnRenamed("source", "of")
+    docs = docs.join(quotas, docs["of"].eqNullSafe(quotas["source"])).select(
+        "row", "number", "doc_id", "size", "source", "source_size", "target", "quota",
         hash_key("doc_id").alias("order"))
-    docs = running_total(docs, ["number"], "order", "size", "start", ["doc_id", "size"])
-    passes = F.floor(F.col("words") / F.greatest("source_size", F.lit(1)))
-    rest = F.col("words") - passes * F.col("source_size")
-    docs = docs.withColumn("taken", (passes * F.col("size") + F.greatest(
-        F.lit(0), F.least(F.col("size"), rest - F.col("start")))).cast("long"))
-    docs = docs.withColumn("turn", F.when(F.col("taken") > 0, F.floor(F.col("start") / block)))
-    return docs.join(schedule, ["number", "turn"], "left").select(
-        "doc_id", "size", "source_size", "target", "taken", F.col("slot").alias("first_slot"))
+    docs = cut_lineage(running_total(docs, ["number"], "order", "size", "start", ["doc_id", "size"]),
+                       "documents")
+
+    # A source's documents lie end to end, pass after pass, until its quota is full.
+    passes = docs.filter("size > 0").select("*", F.explode(F.sequence(
+        F.lit(0), F.lit(most_passes - 1))).alias("pass"))
+    low = F.col("pass") * F.col("source_size") + F.col("start")
+    passes = passes.withColumn("low", low).withColumn(
+        "high", F.least(F.col("low") + F.col("size"), "quota")).filter("low < high")
+    last = F.floor((F.col("high") - 1) / block)
+    parts = passes.withColumn("turn", F.explode(F.sequence(F.floor(F.col("low") / block), last)))
+    begin = F.greatest("low", F.col("turn") * block)
+    parts = parts.select("number", "turn", "source", "doc_id", "row",
+                         (begin - F.col("low")).alias("first"),
+                         (F.least("high", (F.col("turn") + 1) * block) - begin).alias("words"))
+    mix = parts.join(schedule, ["number", "turn"]).select(
+        "slot", "source", "doc_id", "row", "first", "words")
+    return mix, docs.select("row", "doc_id", "size", "source", "source_size", "target")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
+                most_passes: int = MOST_PASSES) -> DataFrame:
+    """How many words of each document the mix takes, and where it first appears.
+
+    Sums the schedule of ``schedule_mix`` up per document: doc_id, size, source_size,
+    target, taken (words taken, repeats counted) and first_slot (null for a document left
+    out).
+    """
+    mix, docs = schedule_mix(docs, weights, most_passes)
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    return docs.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def apply_mix(docs: DataFrame) -> DataFrame:
