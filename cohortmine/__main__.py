@@ -22,6 +22,7 @@ from collections.abc import Callable
 
 from cohortmine.operators.views import sql_over_views
 from cohortmine.plans import (
+    cleaning,
     cohort,
     findings,
     histories,
@@ -35,7 +36,8 @@ from cohortmine.plans.study import rules_from_cohort_csv, study_from_files
 from cohortmine.session import drop_lineage, get_session
 from cohortmine.sources.files import import_files
 
-MODULES = (intake, cohort, histories, profiles, tagged, plain, patterns, findings)
+MODULES = (intake, cohort, histories, profiles, tagged, plain, patterns, findings,
+           cleaning)
 
 
 def jobs() -> dict[str, Callable]:
