@@ -6,6 +6,8 @@ whole-stage code generation or as JVM higher-order functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,6 +80,12 @@ def distinct_basket(items: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.array_compact(_col(items))))
 
 
+def positions_in(items: Column | str, known: Sequence[str]) -> Column:
+    """Place of every item in the list ``known``, from 0; -1 for those it lacks."""
+    places = F.lit(list(known))
+    return F.transform(_col(items), lambda x: F.array_position(places, x).cast("int") - 1)
+
+
 def file_group(path: Column | str = "source_path") -> Column:
     """Site group of a registry file: its last path component without ``.TXT``."""
     return F.regexp_replace(F.substring_index(_col(path), "/", -1), r"\.TXT$", "")

@@ -7,4 +7,7 @@
 * ``mining``     -- frequent itemsets and association rules.
 * ``rules``      -- slicing, flattening and labelling of mined rules.
 * ``sequences``  -- ordered patterns, transitions and gaps in histories.
+* ``survival``   -- time to the next event and the risk of one.
+* ``hazards``    -- which traits raise the hazard of a next event.
+* ``mixtures``   -- typical profiles of baskets.
 """

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import distinct_basket
+from cohortmine.operators.hazards import hazard_ratios
 from cohortmine.operators.histories import cohort_histories
 from cohortmine.operators.mining import (
     DEFAULT_MIN_CONFIDENCE,
@@ -21,17 +22,21 @@ from cohortmine.operators.mining import (
     itemset_counts,
     patterns_from_counts,
 )
+from cohortmine.operators.mixtures import fit_profiles
 from cohortmine.operators.significance import add_p_values, add_q_values, add_redundancy
 from cohortmine.operators.survival import RISK_YEARS, follow_entities, further_event_risk
 from cohortmine.operators.transitions import adjusted_transitions
 from cohortmine.operators.views import sql_over_views
+from cohortmine.plans.cleaning import cleaned_cohort
 from cohortmine.plans.cohort import build_cohort, coded_events, plain_baskets
 from cohortmine.plans.histories import BLANK_ID
 from cohortmine.plans.plain import age_band
-from cohortmine.session import cut_lineage
+from cohortmine.session import cut_lineage, output_path
 from cohortmine.sources.tables import registry_lines, site_codes
+from cohortmine.sources.tables_io import write_table
 
 SUGGESTIONS = 3
+PROFILES = 5
 
 # Pairs of sites with what the tested rules, the adjusted steps and the risks say of them.
 SITE_PAIR_FINDINGS = """
@@ -58,6 +63,22 @@ def second_tumour_risk(lines: DataFrame, lookup: DataFrame, min_gap_months: int
     return further_event_risk(followed.withColumn("category", F.explode("category")), years=years)
 
 
+def second_tumour_hazards(lines: DataFrame, lookup: DataFrame,
+                          min_gap_months: int = 3) -> DataFrame:
+    """Hazard of a further tumour by first site, sex, age and period, each beside the others.
+
+    Patients and times are those of ``second_tumour_risk``.  One who starts with several
+    tumours in one month counts under all their sites, sexes and ages.  Ages and years are
+    in tens; unknown ages form a value of their own.
+    """
+    events = coded_events(lines, lookup).filter(F.col("entity_id") != BLANK_ID).select(
+        "entity_id", "year", "month", F.col("category").alias("site"), F.col("segment").alias("sex"),
+        F.coalesce(age_band(F.col("measure")).cast("string"), F.lit("unknown")).alias("age"),
+        (F.floor(F.col("year") / 10) * 10).cast("string").alias("period"))
+    factors = ("site", "sex", "age", "period")
+    return hazard_ratios(follow_entities(events, min_gap_months, payload=factors), factors)
+
+
 def adjusted_site_transitions(cohort: DataFrame) -> DataFrame:
     """Steps between sites in cohort histories against what sex and age explain.
 
@@ -158,6 +179,25 @@ def run_second_tumour_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return second_tumour_risk(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
 
 
+def run_second_tumour_hazards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which first sites raise the hazard of a further tumour, given sex, age and period."""
+    return second_tumour_hazards(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
+
+
+def run_site_profiles(spark: SparkSession, tables_dir: str, k: int = PROFILES) -> DataFrame:
+    """Typical profiles of sites among cleaned cohort patients, and who belongs to which.
+
+    Writes each patient's most likely profile to the table ``site_profile_members``.
+    """
+    cohort = cleaned_cohort(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))
+    baskets = cut_lineage(plain_baskets(cohort), "profile-baskets")
+    profiles = fit_profiles(baskets, k)
+    write_table(baskets.select("entity_id", profiles.most_likely(F.col("items")).alias("profile")),
+                output_path(spark, "site_profile_members"))
+    return spark.createDataFrame(
+        profiles.rows(), "profile int, share double, category string, probability double")
+
+
 def run_adjusted_site_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which sites follow which more or less often than sex and age explain."""
     cohort = build_cohort(registry_lines(spark, tables_dir), site_codes(spark, tables_dir))

@@ -149,14 +149,17 @@ SLICE_SCHEMA_COLUMNS = ("antecedent", "consequent", "confidence")
 def run_export_rule_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the five tagged families and ten directional slices under one folder.
 
-    Two partitioned CSV writes (one per rule kind) into sub-folders
-    ``slice=<name>``; the returned sizes are counted from the written files.
+    Two partitioned CSV writes (one per rule kind) into sub-folders ``slice=<name>``, each
+    from rules that are mined once and stored; the returned sizes are counted from the
+    written files.
     """
     path = output_path(spark, "rule_slices")
-    families = tagged_family_rules(tagged_rules(spark, tables_dir).select(*SLICE_SCHEMA_COLUMNS),
-                                   TAGGED_FOCUS)
+    tagged = cut_lineage(tagged_rules(spark, tables_dir).select(*SLICE_SCHEMA_COLUMNS),
+                         "tagged-rules")
+    families = tagged_family_rules(tagged, TAGGED_FOCUS)
     families = families.withColumn("slice", F.concat(F.lit("family_"), F.col("focus")))
-    directional = directional_rules(_freq_rules(spark, tables_dir), PLAIN_FOCUS).withColumn(
+    rules = cut_lineage(_freq_rules(spark, tables_dir), "plain-rules")
+    directional = directional_rules(rules, PLAIN_FOCUS).withColumn(
         "slice", F.concat_ws("_", "focus", "side"))
     names = [f"family_{f}" for f in TAGGED_FOCUS] + directional_slice_names()
     export_csv(families, path, partition_by=["slice"], slices=names[:len(TAGGED_FOCUS)])
