@@ -19,9 +19,9 @@ from cohortmine.session import cut_lineage
 
 # Starting points that are tried, and the steps after which only the best one goes on.
 STARTS = 24
-TRIAL_STEPS = 20
+TRIAL_STEPS = 10
 # The fit ends once no share or probability moves by more than this in a step.
-PRECISION = 1e-4
+PRECISION = 4e-4
 # Probabilities of 0 and 1 have no logarithm; they count as this far from it.
 NEARLY_NONE = 1e-12
 
