@@ -101,16 +101,32 @@ def shared_output_path(spark: SparkSession, name: str) -> str:
     """Like ``output_path``, for files that tasks write and read by themselves.
 
     On a cluster the default warehouse is a folder of its own on every machine, where
-    other machines would not find such files, so it is refused there.
+    other machines would not find such files.  There they go to the checkpoint folder,
+    which all machines share, and without one this is an error.
     """
     root = output_root(spark)
     default = f"{os.getcwd()}/spark-warehouse"
     if root.removeprefix("file:").replace("//", "/") == default and not _runs_on_one_machine(spark):
-        raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to a folder "
-                         "that all machines of the cluster share")
+        root = checkpoint_root(spark)
+        if not root:
+            raise ValueError(f"set {OUTPUT_DIR_CONF}, spark.sql.warehouse.dir or "
+                             f"{CHECKPOINT_DIR_CONF} to a folder that all machines of the "
+                             "cluster share")
+        root = _with_scheme(spark, root)
     return f"{root}/{name}"
 
 
+def _with_scheme(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the store in which Spark looks for it."""
+    try:
+        context = spark.sparkContext
+    except (NotImplementedError, AttributeError):  # a remote session has no SparkContext
+        return path
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    return store.makeQualified(folder).toString()
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, if any."""
     root = _conf(spark, CHECKPOINT_DIR_CONF)

@@ -48,6 +48,9 @@ def test_files_of_tasks_need_a_shared_folder_on_clusters(spark, monkeypatch):
     monkeypatch.setattr(session, "output_root", lambda spark: f"file:{os.getcwd()}/spark-warehouse")
     assert session.shared_output_path(spark, "x").endswith("spark-warehouse/x")
     monkeypatch.setattr(session, "_runs_on_one_machine", lambda spark: False)
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: "/shared/checkpoints")
+    assert session.shared_output_path(spark, "x") == "file:/shared/checkpoints/x"
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: None)
     with pytest.raises(ValueError, match="share"):
         session.shared_output_path(spark, "x")
     monkeypatch.setattr(session, "output_root", lambda spark: "hdfs://store/out")
