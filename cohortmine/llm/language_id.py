@@ -9,6 +9,7 @@ codewords differ in many.  A text far from every codeword is in none of the lang
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
@@ -20,8 +21,14 @@ from cohortmine.llm.held_out import is_held_out
 from cohortmine.llm.text_arrays import map_batches, text_slices
 from cohortmine.session import cut_lineage
 
-# The classifiers learn from this many different texts of each language, at most.
+# The classifiers start from this many different texts of each language, at most, and go on
+# with all labelled texts: so many passes at most, and fewer once a pass gains little.
 SAMPLE_PER_LANGUAGE = 1000
+PASSES = 8
+LEAST_GAIN = 0.01
+# The sums of a pass are added up in so many tasks before they are collected.
+SUMMING_TASKS = 16
+WEIGHT_DECAY = 1e-5
 FEATURES = 4096
 UNKNOWN = "und"
 # Decisions whose best two languages are closer than this are flagged ambiguous.
@@ -90,10 +97,14 @@ class CodeClassifier:
             for _ in range(steps):
                 margin = target * (profiles @ self.weights + self.bias)
                 pull = weight * target / (1 + np.exp(np.clip(margin, -30, 30)))
-                speed = 0.9 * speed + profiles.T @ pull / len(row) - 1e-5 * self.weights
+                speed = 0.9 * speed + profiles.T @ pull / len(row) - WEIGHT_DECAY * self.weights
                 self.weights += rate * speed
                 self.bias += pull.mean(axis=0)
-        right = (target * (profiles @ self.weights + self.bias) > 0).mean(axis=0)
+        self.learned = len(row)
+        self.weigh_bits((target * (profiles @ self.weights + self.bias) > 0).mean(axis=0))
+
+    def weigh_bits(self, right: np.ndarray) -> None:
+        """Trust each bit by the share of texts that have it right."""
         self.trust = np.log((right + 0.01) / (1.01 - right)).clip(0.01)
 
     def losses(self, profiles: np.ndarray) -> np.ndarray:
@@ -116,6 +127,12 @@ class CodeClassifier:
         return np.array(self.languages, object)[best], top[:, -1].astype(float), close
 
 
+def labelled_texts(docs: DataFrame) -> DataFrame:
+    """All rows (lang, text, hash) with a language and a letter that are not held out."""
+    return (docs.filter(~is_held_out()).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+            .select("lang", "text", F.xxhash64("text").alias("hash")))
+
+
 def labelled_sample(docs: DataFrame) -> DataFrame:
     """A bounded sample (lang, text) of the rows of ``docs`` that are not held out.
 
@@ -123,8 +140,7 @@ def labelled_sample(docs: DataFrame) -> DataFrame:
     all where there are fewer.  Copies of a text count once, however many there are.
     Empty when no row has both a text and a language.
     """
-    rows = (docs.filter(~is_held_out()).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-            .select("lang", "text", F.xxhash64("text").alias("hash")))
+    rows = labelled_texts(docs)
     # Picked by hash alone, so that texts themselves are only moved once they are few.
     first = Window.partitionBy("lang").orderBy("hash")
     picked = (rows.select("lang", "hash").distinct()
@@ -151,9 +167,107 @@ def fit_classifier(sample: DataFrame) -> CodeClassifier | None:
                           [r["lang"] for r in found])
 
 
+def descend(evaluate: Callable, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower a smooth function from ``point`` on by limited-memory BFGS steps.
+
+    ``evaluate`` returns value, gradient and anything else that is wanted of the last
+    point; it is called ``PASSES`` times at most.
+    """
+    value, slope, extra = evaluate(point)
+    moves, rate = [], 20.0
+    for _ in range(PASSES - 1):
+        step, parts = -slope, []
+        for move, change in reversed(moves):
+            parts.append((move * step).sum() / (move * change).sum())
+            step = step - parts[-1] * change
+        step = step * rate
+        for (move, change), part in zip(moves, reversed(parts)):
+            step = step + move * (part - (change * step).sum() / (move * change).sum())
+        new_value, new_slope, new_extra = evaluate(point + step)
+        if not new_value < value:
+            moves, rate = [], rate / 8
+            continue
+        change, gain = new_slope - slope, (value - new_value) / value
+        if (step * change).sum() > 0:
+            moves.append((step, change))
+            rate = (step * change).sum() / (change ** 2).sum()
+        point, value, slope, extra = point + step, new_value, new_slope, new_extra
+        if gain < LEAST_GAIN and len(moves) > 2:  # the first steps are short
+            break
+    return point, extra
+
+
+def fit_to_all(texts: DataFrame, classifier: CodeClassifier | None) -> CodeClassifier | None:
+    """Go on learning from all rows of ``texts (lang, text, hash)``; copies count as one text.
+
+    Each pass over the texts sums loss and gradient in Spark.  A classifier that has
+    already learned from all of them stays as it is.
+    """
+    if classifier is None or len(classifier.languages) < 2:
+        return classifier
+    found = cut_lineage(texts.groupBy("lang", "hash").agg(F.count("*").alias("copies")), "hashes")
+    sizes = {r["lang"]: r["count"] for r in found.groupBy("lang").count().collect()}
+    if sum(sizes.values()) == classifier.learned:
+        return classifier
+    languages, code = classifier.languages, classifier.code
+    share = np.array([1 / (len(languages) * sizes[name]) for name in languages])
+    copies = cut_lineage(found.filter("copies > 1"), "copies")
+    rows = cut_lineage(texts.filter(F.col("lang").isin(languages))
+                       .join(copies, ["lang", "hash"], "left")
+                       .select("lang", "text", F.coalesce("copies", F.lit(1)).alias("copies")),
+                       "labelled-texts").withColumn("task", F.spark_partition_id())
+    shape = FEATURES + 3, code.shape[1]
+
+    def evaluate(point):
+        weights, bias = point[:-1].astype(np.float32), point[-1].astype(np.float32)
+
+        def measure(batches):
+            total, task = np.zeros(shape), None
+            for batch in batches:
+                row = np.searchsorted(languages, batch.column("lang").to_pylist())
+                weight = share[row] / batch.column("copies").to_numpy()
+                for first, end, data, offsets in text_slices(batch.column("text"), COMPARED_BYTES):
+                    profiles, target = gram_profile(data, offsets), code[row[first:end]]
+                    margin = np.clip(target * (profiles @ weights + bias), -30, 30)
+                    part = weight[first:end, None]
+                    pull = part * target / (1 + np.exp(margin))
+                    total[:FEATURES] += profiles.T @ pull.astype(np.float32)
+                    total[FEATURES:] += [pull.sum(axis=0), (part * np.log1p(np.exp(-margin))).sum(
+                        axis=0), (part * (margin > 0)).sum(axis=0)]
+                task = batch.column("task")[0].as_py() if len(batch) else task
+            if task is not None:
+                yield pa.RecordBatch.from_pydict(
+                    {"task": pa.array([task], pa.int32()), "sums": [total.tobytes()]})
+
+        def add(batches):
+            total, task = np.zeros(shape), None
+            for batch in batches:
+                for task, sums in zip(*(batch.column(n).to_pylist() for n in ("task", "sums"))):
+                    total += np.frombuffer(sums).reshape(shape)
+            if task is not None:
+                yield pa.RecordBatch.from_pydict(
+                    {"task": pa.array([task], pa.int32()), "sums": [total.tobytes()]})
+
+        # Added in a fixed order, so that reruns agree.
+        parts = (rows.mapInArrow(measure, "task int, sums binary")
+                 .repartition(SUMMING_TASKS, "task").sortWithinPartitions("task")
+                 .mapInArrow(add, "task int, sums binary").collect())
+        total = sum(np.frombuffer(r["sums"]).reshape(shape)
+                    for r in sorted(parts, key=lambda r: r["task"]))
+        slope = -total[:FEATURES + 1]
+        slope[:-1] += WEIGHT_DECAY * point[:-1]
+        return total[-2].sum() + WEIGHT_DECAY / 2 * (point[:-1] ** 2).sum(), slope, total[-1]
+
+    point, right = descend(evaluate, np.vstack([classifier.weights, classifier.bias]).astype(float))
+    classifier.weights, classifier.bias = (x.astype(np.float32) for x in (point[:-1], point[-1]))
+    classifier.weigh_bits(right)
+    classifier.learned = sum(sizes.values())
+    return classifier
+
+
 def train_language_classifier(docs: DataFrame) -> CodeClassifier | None:
-    """Learn from a sample of ``docs``; None when no row has both a text and a language."""
-    return fit_classifier(labelled_sample(docs))
+    """Learn from all labelled texts; None when no row has both a text and a language."""
+    return fit_to_all(labelled_texts(docs), fit_classifier(labelled_sample(docs)))
 
 
 def identify_languages(docs: DataFrame, classifier: CodeClassifier | None) -> DataFrame:
@@ -197,23 +311,26 @@ def _evidence(profiles: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum((profiles > 0).sum(axis=1), 1))
 
 
-def distance_bounds(sample: DataFrame, classifier: CodeClassifier) -> tuple[list, list]:
+def distance_bounds(texts: DataFrame, classifier: CodeClassifier) -> tuple[list, list]:
     """Largest distance that a text may have from its codeword, by its evidence.
 
-    Measured on ``sample (text)``, labelled texts that the classifier has not learned
-    from, and on their beginnings, because short texts lie farther away.  Returns
-    levels of evidence and their bounds.
+    Measured on all of ``texts (text, hash)``, labelled texts that the classifier has not
+    learned from, and on their beginnings, because short texts lie farther away.  Copies
+    count as one text.  Returns levels of evidence and their bounds.
     """
 
     def measure(batch):
-        for _, _, data, offsets in text_slices(batch.column("text"), COMPARED_BYTES):
+        for first, end, data, offsets in text_slices(batch.column("text"), COMPARED_BYTES):
             profiles = gram_profile(data, offsets)
-            yield {"level": np.floor(_evidence(profiles)).astype(np.int64),
+            yield {"hash": batch.column("hash").slice(first, end - first),
+                   "part": batch.column("part").slice(first, end - first),
+                   "level": np.floor(_evidence(profiles)).astype(np.int64),
                    "distance": classifier.distance(profiles).astype(float)}
 
-    texts = sample.select(F.explode(F.array("text", *(
-        F.substring("text", 1, n) for n in BEGINNINGS))).alias("text"))
-    found = (map_batches(texts, measure, "level long, distance double").groupBy("level")
+    texts = texts.select("hash", F.posexplode(F.array("text", *(
+        F.substring("text", 1, n) for n in BEGINNINGS))).alias("part", "text"))
+    found = (map_batches(texts, measure, "hash long, part int, level long, distance double")
+             .dropDuplicates(["hash", "part"]).groupBy("level")
              .agg(F.percentile_approx("distance", 0.99).alias("usual")).orderBy("level").collect())
     return [r["level"] for r in found], [2 * r["usual"] + DISTANCE_ROOM for r in found]
 
@@ -229,12 +346,13 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     fixed bounds hold.
     """
     docs = docs.filter(F.col("text").rlike("\\p{L}"))
-    sample = labelled_sample(docs)
+    texts = labelled_texts(docs)
     measured = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(4)) == 0
-    classifier = fit_classifier(sample.filter(~measured))
+    classifier = fit_to_all(texts.filter(~measured),
+                            fit_classifier(labelled_sample(docs).filter(~measured)))
     if classifier is None or len(classifier.languages) < 2:
         return docs
-    levels, bounds = distance_bounds(sample.filter(measured), classifier)
+    levels, bounds = distance_bounds(texts.filter(measured), classifier)
     if not levels:
         levels, bounds = UNMEASURED_BOUNDS
 

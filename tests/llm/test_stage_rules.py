@@ -45,6 +45,28 @@ def test_common_copies_fill_no_language_sample(spark, monkeypatch):
     assert counts["aa"] == 20 and 5 < counts["bb"] <= 12
 
 
+def test_languages_are_learned_from_all_labelled_texts(spark, monkeypatch):
+    # Languages are made up; the second half of their words is rare, so few texts miss it.
+    rng = random.Random(4)
+    words = {"aa": ("bado kiru melo tasi", "vumo pelu"), "bb": ("xoth grun welz pfad", "zwig knur")}
+    rows = [(k, " ".join(rng.choices(words[lang][k % 40 < 4].split(), k=12)), lang)
+            for k, lang in enumerate(["aa", "bb"] * 1000)]
+    table = spark.createDataFrame(rows + rows[:1] * 500, "doc_id long, text string, lang string")
+    texts = language_id.labelled_texts(table)
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 3)
+    model = language_id.train_language_classifier(table)
+    assert model.learned == texts.select("lang", "hash").distinct().count() > 1000
+    found = language_id.identify_languages(table, model).collect()
+    truth = {r[0]: r[2] for r in rows}
+    assert sum(r["lang_pred"] != truth[r["doc_id"]] for r in found) == 0
+    measured = []
+    bounds = language_id.distance_bounds
+    monkeypatch.setattr(language_id, "distance_bounds", lambda texts, model: measured.append(
+        texts.select("hash").distinct().count()) or bounds(texts, model))
+    assert language_id.keep_identified(table).count() == table.count()
+    assert measured[0] > 200
+
+
 def test_noise_goes_also_where_no_label_is_left_to_measure(spark, monkeypatch):
     rng = random.Random(2)
     words = {"aa": "bado kiru melo tasi", "bb": "xoth grun welz pfad", "cc": "eaux lien quelle ais",
