@@ -48,6 +48,7 @@ from cohortmine.operators.histories import (
     event_counts,
     event_struct,
     first_events,
+    history_window,
 )
 from cohortmine.operators.mining import (
     DEFAULT_MIN_CONFIDENCE,
@@ -143,10 +144,12 @@ def last_rows(table: DataFrame, key: str = "entity_id") -> DataFrame:
 def batch_summaries(events: DataFrame, limit: int, key: str = "entity_id") -> DataFrame:
     """Per entity of a batch: its event count and first ``limit`` events, sorted."""
     counts = event_counts(events, key).withColumnRenamed("n_events", "n")
-    first = (first_events(events, limit, key).drop("position")
-             .groupBy(key)
-             .agg(F.sort_array(F.collect_list(event_struct(EVENT_ORDER, EVENT_PAYLOAD)))
-                  .alias("events")))
+    # The rows are sorted by now, so the first one of an entity looks ahead for the others.
+    ahead = history_window(key).rowsBetween(0, limit - 1)
+    first = (first_events(events, limit, key)
+             .withColumn("events", F.collect_list(event_struct(EVENT_ORDER, EVENT_PAYLOAD))
+                         .over(ahead))
+             .filter(F.col("position") == 1).select(key, "events"))
     return counts.join(first, key).select(key, F.col("n").cast("long").alias("n"), "events")
 
 
@@ -195,28 +198,29 @@ class CohortUpkeep:
         limit = self.max_len + 1
         whole = (batch_id + 1) % self.fold_every == 0
 
-        def write(df: DataFrame, folder: str) -> None:
-            (df.withColumn("whole", F.lit(whole)).write.mode("overwrite")
-             .parquet(f"{folder}/batch={batch_id}"))
+        def write(df: DataFrame, folder: str) -> DataFrame:
+            path = f"{folder}/batch={batch_id}"
+            df.withColumn("whole", F.lit(whole)).write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path).drop("whole")
 
         with LineageScope(spark) as scope:
-            changed = scope.cut(batch_summaries(coded_events(batch, self.lookup), limit),
-                                "batch-summaries")
+            # The summaries read the events twice; the lines are decoded once.
+            events = scope.cut(coded_events(batch, self.lookup)
+                               .select("entity_id", *EVENT_ORDER, *EVENT_PAYLOAD), "batch-events")
+            changed = scope.cut(batch_summaries(events, limit), "batch-summaries")
             stored = self._stored(spark, changed, batch_id)
             if not whole:
                 stored = stored.join(changed.select("entity_id"), "entity_id", "left_semi")
-            old = scope.cut(last_rows(stored), "old-summaries")
-            merged = scope.cut(merge_summaries(old, changed, limit, self.max_len),
-                               "new-summaries")
-            cohort = self._cohort(merged)
-            write(cohort, self.cohort_dir)
+            old = last_rows(stored)
+            if self.rules_dir:
+                old = scope.cut(old, "old-summaries")
+            merged = write(merge_summaries(old, changed, limit, self.max_len), self.state_dir)
+            cohort = write(self._cohort(merged), self.cohort_dir)
             if self.rules_dir:
                 baskets = cohort.withColumn("sign", F.lit(1))
                 if not whole:
                     baskets = baskets.unionByName(self._cohort(old).withColumn("sign", F.lit(-1)))
                 write(self._count_changes(baskets), self.counts_dir)
-            write(merged, self.state_dir)
-            if self.rules_dir:
                 self._publish_rules(spark, scope)
 
     def _stored(self, spark: SparkSession, summaries: DataFrame, batch_id: int) -> DataFrame:
@@ -228,7 +232,8 @@ class CohortUpkeep:
         except AnalysisException as problem:
             if problem.getCondition() != "PATH_NOT_FOUND":
                 raise
-            state = spark.createDataFrame([], schema)
+            state = summaries.limit(0).select(
+                "*", F.lit(False).alias("whole"), F.lit(0).cast("long").alias("batch"))
         return current_folders(state.filter(F.col("batch") < batch_id))
 
     def _cohort(self, summaries: DataFrame) -> DataFrame:

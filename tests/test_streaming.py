@@ -99,6 +99,21 @@ def test_batches_add_only_what_they_change_and_can_be_replayed(spark, small_dir,
                      plan.cohort_plain_rules(lines, lookup).collect())
 
 
+def test_a_batch_reads_its_lines_once(spark, small_dir, run_dir):
+    lines = registry_lines(spark, small_dir)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(tables):
+        for table in tables:
+            read.add(table.num_rows)
+            yield table
+
+    upkeep = CohortUpkeep(site_codes(spark, small_dir), os.path.join(run_dir, "state"),
+                          os.path.join(run_dir, "cohort"))
+    upkeep(lines.mapInArrow(count, lines.schema), 0)
+    assert read.value == lines.count()
+
+
 def test_unreadable_state_stops_the_stream(spark, small_dir, run_dir):
     state_dir = os.path.join(run_dir, "state")
     os.makedirs(os.path.join(state_dir, "batch=0"))
