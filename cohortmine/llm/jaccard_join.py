@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cohortmine.llm.components import connected_components
 from cohortmine.llm.repeats import distinct_documents, shared_items
 from cohortmine.llm.text_arrays import map_batches, shingle_sets, text_slices
-from cohortmine.session import cut_lineage
+from cohortmine.session import LineageScope, cut_lineage
 
 # Links need 100 * |intersection| >= PERCENT * |union|.
 PERCENT = 80
@@ -239,17 +239,19 @@ def link_similar_documents(docs: DataFrame) -> DataFrame:
     docs = distinct_documents(docs)
     sizes = cut_lineage(set_sizes(docs), "sizes")
     possible = possible_links(docs, sizes)
-    sets = cut_lineage(document_sets(docs.join(possible.distinct(), "doc_id")), "sets")
-
-    equal = ["n_shingles", "x", "y"]
-    marked = sets.select("doc_id", "n_shingles", F.xxhash64("shingles").alias("x"),
-                         F.xxhash64(F.lit(1), F.reverse("shingles")).alias("y"))
-    first = marked.groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    copies = (marked.join(first, equal).filter("doc_id <> first")
-              .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
-    classes = cut_lineage(
-        sets.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
-        .dropDuplicates(["doc_id"]), "classes")
+    # Once classes stand for them, the sets of all documents need no more room on disk.
+    with LineageScope(docs.sparkSession) as scope:
+        sets = scope.cut(document_sets(docs.join(possible.distinct(), "doc_id")), "sets")
+        equal = ["n_shingles", "x", "y"]
+        marked = sets.select("doc_id", "n_shingles", F.xxhash64("shingles").alias("x"),
+                             F.xxhash64(F.lit(1), F.reverse("shingles")).alias("y"))
+        first = marked.groupBy(*equal).agg(F.min("doc_id").alias("first"))
+        copies = cut_lineage(
+            marked.join(first, equal).filter("doc_id <> first")
+            .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "links")
+        classes = cut_lineage(
+            sets.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
+            .dropDuplicates(["doc_id"]), "classes")
 
     entries = cut_lineage(_list_entries(classes), "entries")
     per_list = entries.groupBy("token").agg(F.count("*").alias("members"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortmine.llm.held_out import is_held_out
 from cohortmine.llm.text_arrays import map_batches, text_slices
-from cohortmine.session import cut_lineage
+from cohortmine.session import LineageScope, cut_lineage
 
 # The classifiers start from this many different texts of each language, at most, and go on
 # with all labelled texts: so many passes at most, and fewer once a pass gains little.
@@ -162,9 +162,11 @@ def fit_classifier(sample: DataFrame) -> CodeClassifier | None:
     found = map_batches(sample, profile, "lang string, profile binary").collect()
     if not found:
         return None
-    profiles = np.frombuffer(b"".join(r["profile"] for r in found), np.float16)
-    return CodeClassifier(profiles.reshape(-1, FEATURES).astype(np.float32),
-                          [r["lang"] for r in found])
+    labels, profiles = [r["lang"] for r in found], np.empty((len(found), FEATURES), np.float32)
+    for profile, row in zip(profiles, found):
+        profile[:] = np.frombuffer(row["profile"], np.float16)
+    del found, row  # the bytes would stay in memory during the fit
+    return CodeClassifier(profiles, labels)
 
 
 def descend(evaluate: Callable, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,21 +203,29 @@ def fit_to_all(texts: DataFrame, classifier: CodeClassifier | None) -> CodeClass
     """Go on learning from all rows of ``texts (lang, text, hash)``; copies count as one text.
 
     Each pass over the texts sums loss and gradient in Spark.  A classifier that has
-    already learned from all of them stays as it is.
+    already learned from all of them stays as it is.  Copies of the texts that the passes
+    read are deleted at the end.
     """
     if classifier is None or len(classifier.languages) < 2:
         return classifier
-    found = cut_lineage(texts.groupBy("lang", "hash").agg(F.count("*").alias("copies")), "hashes")
+    with LineageScope(texts.sparkSession) as scope:
+        return _pass_over_all(texts, classifier, scope.cut)
+
+
+def _pass_over_all(texts: DataFrame, classifier: CodeClassifier,
+                   cut: Callable[[DataFrame, str], DataFrame]) -> CodeClassifier:
+    """The passes of ``fit_to_all``; ``cut`` stores what they read."""
+    found = cut(texts.groupBy("lang", "hash").agg(F.count("*").alias("copies")), "hashes")
     sizes = {r["lang"]: r["count"] for r in found.groupBy("lang").count().collect()}
     if sum(sizes.values()) == classifier.learned:
         return classifier
     languages, code = classifier.languages, classifier.code
     share = np.array([1 / (len(languages) * sizes[name]) for name in languages])
-    copies = cut_lineage(found.filter("copies > 1"), "copies")
-    rows = cut_lineage(texts.filter(F.col("lang").isin(languages))
-                       .join(copies, ["lang", "hash"], "left")
-                       .select("lang", "text", F.coalesce("copies", F.lit(1)).alias("copies")),
-                       "labelled-texts").withColumn("task", F.spark_partition_id())
+    copies = cut(found.filter("copies > 1"), "copies")
+    rows = cut(texts.filter(F.col("lang").isin(languages))
+               .join(copies, ["lang", "hash"], "left")
+               .select("lang", "text", F.coalesce("copies", F.lit(1)).alias("copies")),
+               "labelled-texts").withColumn("task", F.spark_partition_id())
     shape = FEATURES + 3, code.shape[1]
 
     def evaluate(point):

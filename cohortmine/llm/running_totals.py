@@ -21,7 +21,8 @@ def running_total(df: DataFrame, group: list[str], key: str, value: str, total:
     Rows are ordered by ``key``, a non-negative long below 2**62 such as
     ``hash_key`` gives, then by ``ties``.  A group's rows are cut into ranges of
     the key; sums of whole ranges are added up in a small table, and only rows of
-    one range meet in one task.  ``group`` columns must not be null.
+    one range meet in one task.  The small table goes to the tasks of its ranges and
+    not through the driver.  ``group`` columns must not be null.
     """
     df = df.withColumn("_range", F.shiftright(key, 62 - RANGE_BITS))
     before = Window.partitionBy(*group).orderBy("_range").rowsBetween(
@@ -31,6 +32,6 @@ def running_total(df: DataFrame, group: list[str], key: str, value: str, total:
                       .alias("_before")))
     within = Window.partitionBy(*group, "_range").orderBy(key, *ties).rowsBetween(
         Window.unboundedPreceding, -1)
-    return (df.join(ranges, [*group, "_range"])
+    return (df.join(ranges.hint("shuffle_hash"), [*group, "_range"])
             .withColumn(total, F.col("_before") + F.coalesce(F.sum(value).over(within), F.lit(0)))
             .drop("_range", "_before"))

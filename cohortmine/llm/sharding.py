@@ -11,6 +11,8 @@ shuffled.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +65,9 @@ def propagate_shards(linked: DataFrame, quota: int, shards: int, rounds: int) ->
     return placed.drop("order")
 
 
-def _fill(free: DataFrame, placed: DataFrame, quota: int, shards: int) -> DataFrame:
-    """Deal rows without links over the room that each shard has left."""
-    room, ends = [max(0, quota - load) for load in _shard_loads(placed, shards)], []
-    for left in room:
-        ends.append((ends[-1] if ends else 0) + left)
-    size = free.agg(F.sum("size")).first()[0] or 1
+def _fill(free: DataFrame, size: int, loads: list[int], quota: int) -> DataFrame:
+    """Deal rows of ``size`` bytes in all over the room that each shard has left."""
+    ends = list(accumulate(max(0, quota - load) for load in loads))
     free = running_total(free.withColumn("order", hash_key("row")).withColumn("all", F.lit(0)),
                          ["all"], "order", "size", "ahead", ["row"])
     middle = (F.col("ahead") + F.col("size") / 2) * (ends[-1] / size)
@@ -98,17 +97,17 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
                               quota, shards, rounds)
     # A shard above its quota gives up rows; they are dealt like those without links.
     fits = F.col("ahead") + F.col("size") <= quota
-    kept = cut_lineage(
-        running_total(linked.withColumn("order", hash_key("link", "row")), ["shard"], "order",
-                      "size", "ahead", ["row"]).filter(fits).select("row", "shard", "size"),
-        "shards")
-    docs = docs.join(kept.drop("size"), "row", "left")
+    kept = running_total(linked.withColumn("order", hash_key("link", "row")), ["shard"], "order",
+                         "size", "ahead", ["row"]).filter(fits).select("row", "shard")
+    tier = sum((F.when(F.col("size") * part > quota, 0).otherwise(1) for part in TIERS), F.lit(0))
+    docs = cut_lineage(docs.join(kept, "row", "left").withColumn("tier", tier), "documents")
     placed, free = docs.filter("shard IS NOT NULL"), docs.filter("shard IS NULL").drop("shard")
+    loads = _shard_loads(placed, shards)
     # Large texts first: smaller ones then even out what those leave.
-    tier = sum((F.when(F.col("size") * part > quota, 0).otherwise(1) for part in TIERS), F.lit(0))
-    for k in range(len(TIERS) + 1):
-        part = free.filter(tier == k)
-        placed = cut_lineage(placed.unionByName(_fill(part, placed, quota, shards)), "shards")
+    for k, size in sorted(free.groupBy("tier").agg(F.sum("size")).collect()):
+        part = cut_lineage(_fill(free.filter(F.col("tier") == k), size, loads, quota), "shards")
+        loads = [sum(both) for both in zip(loads, _shard_loads(part, shards))]
+        placed = placed.unionByName(part)
     placed = running_total(placed.withColumn("order", hash_key("row")).withColumn(
         "one", F.lit(1).cast("long")), ["shard"], "order", "one", "slot", ["row"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",

@@ -7,12 +7,15 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from glob import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmine.llm import (decontamination, jaccard_join, language_id, mixing, quality_rules,
                             repeated_passages, sharding, token_counts, toxicity, warc)
-from cohortmine.session import output_path
+from cohortmine.llm.running_totals import hash_key, running_total
+from cohortmine.session import checkpoint_root, output_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, shingles string, row_key int"
@@ -299,6 +302,27 @@ def test_shards_are_even_gapless_and_keep_copies_together(docs, texts):
     assert sum(len(h) > 1 for h in homes.values()) <= 2
 
 
+def test_running_totals_do_not_pass_through_the_driver(spark):
+    rows = spark.range(2000).select(F.col("id").alias("row"), (F.col("id") % 3).alias("kind"),
+                                    (F.col("id") % 11).alias("size"), hash_key("id").alias("order"))
+    found = running_total(rows, ["kind"], "order", "size", "ahead", ["row"])
+    ahead = Counter()
+    for r in sorted(found.collect(), key=lambda r: r["order"]):
+        assert r["ahead"] == ahead[r["kind"]]
+        ahead[r["kind"]] += r["size"]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_stored_for_learning_are_deleted(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 20)
+    rows = [(k, f"{'one' if k % 2 else 'otro'} text {k}", "ab"[k % 2]) for k in range(200)]
+    folders = f"{checkpoint_root(spark)}/labelled-texts-*"
+    before = set(glob(folders))
+    classifier = language_id.train_language_classifier(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert classifier.learned > 40 and set(glob(folders)) == before
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     path = os.environ["TOKENIZER_DIR"]
